@@ -24,7 +24,7 @@ def parse_stamp(c: Column | str) -> Column:
 def parse_day(c: Column | str) -> Column:
     """Strict ``yyyyMMdd`` to DATE; null unless exactly 8 digits of a calendar date."""
     c = col_(c)
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def is_day(c: Column | str) -> Column:

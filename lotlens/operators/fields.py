@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotlens.functions.columns import project_once
 from lotlens.functions.text import col_, java_split, java_trim
 
 FIELDS_TYPE = "array<struct<key:string,value:string>>"
@@ -52,9 +53,8 @@ def with_fields(df: DataFrame, line: Column | str, out: str = "fields") -> DataF
     split expression copied into its condition.
     """
     tmp = f"_{out}_pairs"
-    return (df.withColumn(tmp, _pairs(col_(line)))
-            .select("*", F.inline(F.array(F.struct(_dedupe(F.col(tmp)).alias(out)))))
-            .drop(tmp))
+    pairs = df.withColumn(tmp, _pairs(col_(line)))
+    return project_once(pairs, **{out: _dedupe(F.col(tmp))}).drop(tmp)
 
 
 def field(fields: Column | str, key: str) -> Column:

@@ -85,15 +85,17 @@ def report_consistency_check(by_3cat: DataFrame, by_main: DataFrame,
                              tolerance: float = 0.005) -> DataFrame:
     """Days and main categories where the three-level report, rolled up, disagrees
     with the main-category report. Empty on correct reports."""
-    rolled = (by_3cat.groupBy("dayDate", main_cat("cat").alias("cat"))
+    rolled = (by_3cat.groupBy(F.col("dayDate").alias("_d3"), main_cat("cat").alias("_c3"))
               .agg(F.sum("amount").alias("amount_3cat"), F.sum("value").alias("value_3cat")))
-    main = by_main.select("dayDate", "cat", F.col("amount").alias("amount_main"),
+    main = by_main.select(F.col("dayDate").alias("_dm"), F.col("cat").alias("_cm"),
+                          F.col("amount").alias("amount_main"),
                           F.col("value").alias("value_main"))
-    joined = rolled.join(main, (rolled.dayDate.eqNullSafe(main.dayDate))
-                         & (rolled.cat.eqNullSafe(main.cat)), "full_outer")
+    joined = rolled.join(main, F.col("_d3").eqNullSafe(F.col("_dm"))
+                         & F.col("_c3").eqNullSafe(F.col("_cm")), "full_outer")
     out = joined.select(
-        F.coalesce(rolled.dayDate, main.dayDate).alias("dayDate"),
-        F.coalesce(rolled.cat, main.cat).alias("cat"),
+        F.when(F.col("_c3").isNotNull() | F.col("_d3").isNotNull(), F.col("_d3"))
+        .otherwise(F.col("_dm")).alias("dayDate"),
+        F.coalesce("_c3", "_cm").alias("cat"),
         F.coalesce("amount_3cat", F.lit(0)).cast("bigint").alias("amount_3cat"),
         F.coalesce("value_3cat", F.lit(0.0)).alias("value_3cat"),
         F.coalesce("amount_main", F.lit(0)).cast("bigint").alias("amount_main"),

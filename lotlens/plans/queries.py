@@ -9,12 +9,24 @@ building blocks of the jobs in :mod:`lotlens.plans.jobs`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lotlens.functions.categories import main_cat
+
+from lotlens.operators import auctions as A
+from lotlens.operators import hierarchy as H
+from lotlens.operators import history as Hi
 from lotlens.operators import listings as L
 from lotlens.operators import reports as R
+from lotlens.operators import series as S
+from lotlens.operators import snapshots as Sn
 from lotlens.operators.fields import listing_fields as _listing_fields
+from lotlens.sources import reports as Rp
 from lotlens.sources import tables as T
 
+#: Prefixes totalled by :func:`category_prefix_totals` unless others are given.
+DEFAULT_PREFIXES = ["home-garden", "art", "art-deco", "computers", "nothing-here"]
+
 
 # --- lines to listings -------------------------------------------------------
 
@@ -87,3 +99,224 @@ def top_categories_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_band_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.price_band_histogram(to_transactions(spark, data_dir))
+
+
+def category_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.category_catalog(parsed_listings(spark, data_dir))
+
+
+# --- auctions ------------------------------------------------------------------
+
+def dedupe_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.dedupe_listings(parsed_listings(spark, data_dir))
+
+
+def auction_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.auction_lifecycle(parsed_listings(spark, data_dir))
+
+
+def estimated_sales_by_close_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.estimated_sales_by_close_day(parsed_listings(spark, data_dir))
+
+
+def new_auctions_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.new_auctions_per_day(parsed_listings(spark, data_dir))
+
+
+def distinct_auctions_by_main_cat(spark: SparkSession, data_dir: str) -> DataFrame:
+    listings = parsed_listings(spark, data_dir)
+    return A.distinct_auctions_by_main_cat(
+        listings.select("id", "dayDate", main_cat("cat").alias("cat"), "bid"))
+
+
+def approx_distinct_auctions_by_main_cat(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_distinct_auctions_by_main_cat(listing_categories(spark, data_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_price_quantiles(to_transactions(spark, data_dir))
+
+
+def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.price_change_events(parsed_listings(spark, data_dir))
+
+
+def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.hourly_activity(parsed_listings(spark, data_dir))
+
+
+def top_bids_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.top_bids_per_day(to_transactions(spark, data_dir), k=10)
+
+
+def title_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.title_term_counts(parsed_listings(spark, data_dir))
+
+
+# --- snapshots -----------------------------------------------------------------
+
+def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Sn.read_snapshots(T.snapshot_lines(spark, data_dir))
+
+
+def compact_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Sn.compact_snapshots(T.snapshot_lines(spark, data_dir))
+
+
+def snapshot_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Sn.snapshot_quarantine(T.snapshot_lines(spark, data_dir))
+
+
+def daily_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Sn.daily_line_counts(T.snapshot_lines(spark, data_dir))
+
+
+def snapshot_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Sn.snapshot_gap_report(T.snapshot_lines(spark, data_dir), threshold_minutes=20)
+
+
+def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Sn.late_file_report(T.snapshot_lines(spark, data_dir), limit_minutes=60)
+
+
+def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Sn.redelivered_files(T.snapshot_lines(spark, data_dir))
+
+
+def exact_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Sn.exact_duplicate_lines(T.daily_lines(spark, data_dir))
+
+
+def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch merge (every delivery) against read-once ingest (first delivery of each path)."""
+    snaps = T.snapshot_lines(spark, data_dir)
+    return Sn.ingest_reconciliation(Sn.compact_snapshots(snaps),
+                                    Sn.compact_snapshots(Sn.first_deliveries(snaps)))
+
+
+# --- reports and history -------------------------------------------------------
+
+def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Rp.read_reports(T.report_lines(spark, data_dir))
+
+
+def report_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Rp.report_line_quarantine(T.report_lines(spark, data_dir))
+
+
+def category_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Hi.category_history(read_reports(spark, data_dir))
+
+
+def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Hi.series_by_category(category_history(spark, data_dir))
+
+
+def last_n_days_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Hi.last_n_days(category_history(spark, data_dir), n=7)
+
+
+def category_prefix_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = read_reports(spark, data_dir).where(F.col("report") == "transactionsBy3Cat")
+    return R.category_prefix_totals(rows, DEFAULT_PREFIXES)
+
+
+# --- series --------------------------------------------------------------------
+
+def series_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Hi.series_by_category(category_history(spark, data_dir))
+
+
+def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.align_series(category_history(spark, data_dir))
+
+
+def indexed_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.indexed_series(align_series(spark, data_dir), "value")
+
+
+def epoch_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.epoch_series(category_history(spark, data_dir), "value")
+
+
+def series_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.series_by_day(category_history(spark, data_dir))
+
+
+def series_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.series_extent(category_history(spark, data_dir), "value")
+
+
+def stack_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.stack_offsets(align_series(spark, data_dir), "value")
+
+
+def daily_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.daily_shares(category_history(spark, data_dir), "value")
+
+
+def day_over_day_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.day_over_day_change(category_history(spark, data_dir))
+
+
+def rolling_7day_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.rolling_7day_value(category_history(spark, data_dir))
+
+
+def value_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.value_trend_fit(category_history(spark, data_dir))
+
+
+# --- category trees ------------------------------------------------------------
+
+def _three_level_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_reports(spark, data_dir).where(F.col("report") == "transactionsBy3Cat")
+
+
+def category_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.category_nodes(_three_level_rows(spark, data_dir)).select(*H.NODE_COLUMNS)
+
+
+def subtree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.subtree_totals(H.category_nodes(_three_level_rows(spark, data_dir))).select(
+        "dayDate", "path", "occ", "depth", "total_amount", "total_value", "leaves")
+
+
+def leaf_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.leaf_counts(H.category_nodes(_three_level_rows(spark, data_dir)))
+
+
+def breadcrumbs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.breadcrumbs(H.category_nodes(_three_level_rows(spark, data_dir)))
+
+
+def drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
+    totals = H.subtree_totals(H.category_nodes(_three_level_rows(spark, data_dir)))
+    return H.drill_down(totals, focus="home-garden")
+
+
+def sibling_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.sibling_shares(H.subtree_totals(H.category_nodes(_three_level_rows(spark, data_dir))))
+
+
+def tree_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.category_trees(_three_level_rows(spark, data_dir), max_depth=3)
+
+
+def listing_count_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = read_reports(spark, data_dir).where(F.col("report") == "listingsByMainCat")
+    return H.category_trees(rows.withColumn("value", F.lit(None).cast("double")), max_depth=3)
+
+
+# --- end to end ----------------------------------------------------------------
+
+def snapshots_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily reports of every day that new snapshot lines touch, over all its lines.
+
+    The compacted snapshot lines are appended to the existing daily lines; only
+    the touched days are re-parsed and re-reported, but each of them in full.
+    """
+    from lotlens.plans.jobs import touched_day_lines
+    lines = touched_day_lines(T.daily_lines(spark, data_dir),
+                              Sn.compact_snapshots(T.snapshot_lines(spark, data_dir)))
+    return R.daily_reports(L.parse_listings(lines, on_error="skip"))
