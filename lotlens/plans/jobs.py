@@ -3,13 +3,30 @@
 Each job reads its inputs by path, builds one plan from the operators and
 writes its outputs with dynamic partition overwrite, so a rerun over the same
 input rewrites the same partitions with the same rows and touches nothing else.
+
+* :func:`compact_snapshot_tree`  snapshot lines -> daily lines (appending)
+* :func:`run_daily_reports`      daily lines -> the three named reports
+* :func:`snapshots_to_reports`   new snapshots -> daily lines -> reports of touched days
+* :func:`run_history`            stored reports -> per-category history
+* :func:`upsert_history`         new report files -> merged history table
+* :func:`run_conversion`         stored reports -> one named document per day
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotlens.operators import history as Hi
+from lotlens.operators import listings as L
+from lotlens.operators import reports as R
+from lotlens.operators import snapshots as Sn
+from lotlens.operators.hierarchy import category_trees
+from lotlens.sources import reports as Rp
+from lotlens.sources import sinks
+
 
 def touched_day_lines(daily: DataFrame, compacted: DataFrame) -> DataFrame:
     """All lines ``(day, line)`` of the days that ``compacted`` adds lines to.
@@ -22,3 +39,102 @@ def touched_day_lines(daily: DataFrame, compacted: DataFrame) -> DataFrame:
     new = compacted.select("day", "line")
     touched = new.select("day").distinct()
     return old.join(touched, "day", "left_semi").unionByName(new)
+
+
+def read_daily_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Daily lines written by :func:`lotlens.sources.sinks.write_daily_lines` as
+    ``day_file, line``. A folder without files gives no rows."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return spark.createDataFrame([], "day_file string, line string")
+    df = spark.read.schema("value string, day string").text(path)
+    return df.select(F.col("day").alias("day_file"), F.col("value").alias("line"))
+
+
+def compact_snapshot_tree(snapshots: DataFrame, daily_out: str,
+                          quarantine_out: str | None = None) -> None:
+    """Stamp snapshot lines and append them to their day's daily files.
+
+    Files under invalid day directories go to ``quarantine_out`` instead. The
+    input files are left in place.
+    """
+    sinks.write_daily_lines(Sn.compact_snapshots(snapshots), daily_out)
+    if quarantine_out:
+        sinks.write_table(Sn.snapshot_quarantine(snapshots), quarantine_out)
+
+
+def run_daily_reports(lines: DataFrame, out: str, rejected_out: str | None = None,
+                      on_error: str = "fail") -> DataFrame:
+    """Daily lines (``day_file, line``) to the three named reports under ``out``.
+
+    Every day present in ``lines`` is rewritten, so ``lines`` must hold all lines
+    of those days. The parsed listings are persisted once and feed every report.
+    With ``on_error="skip"``, rejected lines are written to ``rejected_out``.
+    """
+    listings = L.parse_listings(lines, on_error=on_error).persist()
+    try:
+        reports = R.daily_reports(listings)
+        sinks.write_reports(reports, out)
+        if rejected_out and on_error == "skip":
+            sinks.write_table(L.rejected_lines(lines, keep=["day_file"]), rejected_out)
+        return reports
+    finally:
+        listings.unpersist()
+
+
+def snapshots_to_reports(snapshots: DataFrame, daily_dir: str, reports_out: str,
+                         quarantine_out: str | None = None) -> None:
+    """Append new snapshots to the daily files, then rebuild the reports of every
+    day that received lines, from all lines of those days."""
+    spark = snapshots.sparkSession
+    compacted = Sn.compact_snapshots(snapshots)
+    touched = compacted.select("day").distinct()
+    compact_snapshot_tree(snapshots, daily_dir, quarantine_out)
+    lines = read_daily_lines(spark, daily_dir).join(
+        touched.withColumnRenamed("day", "day_file"), "day_file", "left_semi")
+    run_daily_reports(lines, reports_out,
+                      rejected_out=f"{reports_out}/_rejected" if quarantine_out else None,
+                      on_error="skip")
+
+
+def run_history(spark: SparkSession, report_paths: str | list[str], out: str,
+                days: int | None = None) -> DataFrame:
+    """Stored ``transactionsByMainCat`` reports to per-category history lists."""
+    reports = Rp.read_report_files(spark, report_paths)
+    history = Hi.category_history(reports)
+    if days:
+        history = Hi.last_n_days(history, days)
+    series = Hi.series_by_category(history)
+    sinks.write_table(series, out)
+    return series
+
+
+def upsert_history(spark: SparkSession, new_report_paths: str | list[str],
+                   history_dir: str) -> None:
+    """Merge new report files into a stored history table partitioned by day.
+
+    Only the days present in the new files are rewritten; a rerun with the same
+    files gives the same table.
+    """
+    update = Hi.category_history(Rp.read_report_files(spark, new_report_paths))
+    sinks.write_table(update, history_dir, partition_by=["dayDate"])
+
+
+def run_conversion(spark: SparkSession, report_paths: str | list[str], out: str,
+                   converter: Callable[[DataFrame], DataFrame] = category_trees,
+                   report: str = "transactionsBy3Cat") -> DataFrame:
+    """Apply a converter (report rows -> ``name, json``) and write each document."""
+    rows = Rp.read_report_files(spark, report_paths, report=report)
+    docs = converter(rows)
+    sinks.write_documents(docs, out)
+    return docs
+
+
+def register_views(listings: DataFrame, reports: DataFrame | None = None) -> None:
+    """Expose ``listingByCat``, ``transaction`` and ``transactions`` to Spark SQL."""
+    R.listing_categories(listings).createOrReplaceTempView("listingByCat")
+    R.to_transactions(listings).createOrReplaceTempView("transaction")
+    if reports is not None:
+        reports.createOrReplaceTempView("transactions")
