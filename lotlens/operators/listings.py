@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotlens.functions.columns import spread
 from lotlens.functions.dates import parse_stamp
 from lotlens.functions.text import (SEP, first_number, java_split, java_trim,
                                     remove_digit_group_commas, sum_of_matches)
@@ -58,7 +59,7 @@ def additive_seconds(text: Column) -> Column:
 
 def _with_values(lines: DataFrame, line_col: str) -> DataFrame:
     """Attach the raw field values each later step needs, plus ``reason``."""
-    df = with_fields(lines, line_col, "_f")
+    df = with_fields(spread(lines), line_col, "_f")
     df = df.select(
         "*",
         has_field("_f", "date").alias("_has_date"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.functions.categories import main_cat
+from lotlens.session import shared_dir
 
 from lotlens.operators import auctions as A
 from lotlens.operators import hierarchy as H
@@ -273,17 +274,28 @@ def _three_level_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_reports(spark, data_dir).where(F.col("report") == "transactionsBy3Cat")
 
 
+def _nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The node table of every day's tree, computed once and checkpointed.
+
+    Totals, leaves and documents each read the node table several times; the
+    checkpoint in the shared folder cuts that lineage so the reports are parsed
+    once, and survives the loss of an executor.
+    """
+    shared_dir(spark)
+    return H.category_nodes(_three_level_rows(spark, data_dir)).checkpoint()
+
+
 def category_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.category_nodes(_three_level_rows(spark, data_dir)).select(*H.NODE_COLUMNS)
+    return _nodes(spark, data_dir).select(*H.NODE_COLUMNS)
 
 
 def subtree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.subtree_totals(H.category_nodes(_three_level_rows(spark, data_dir))).select(
+    return H.subtree_totals(_nodes(spark, data_dir)).select(
         "dayDate", "path", "occ", "depth", "total_amount", "total_value", "leaves")
 
 
 def leaf_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.leaf_counts(H.category_nodes(_three_level_rows(spark, data_dir)))
+    return H.leaf_counts(_nodes(spark, data_dir))
 
 
 def breadcrumbs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,21 +303,22 @@ def breadcrumbs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
-    totals = H.subtree_totals(H.category_nodes(_three_level_rows(spark, data_dir)))
-    return H.drill_down(totals, focus="home-garden")
+    return H.drill_down(H.subtree_totals(_nodes(spark, data_dir)), focus="home-garden")
 
 
 def sibling_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.sibling_shares(H.subtree_totals(H.category_nodes(_three_level_rows(spark, data_dir))))
+    return H.sibling_shares(H.subtree_totals(_nodes(spark, data_dir)))
 
 
 def tree_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.category_trees(_three_level_rows(spark, data_dir), max_depth=3)
+    return H.category_trees(None, max_depth=3, nodes=_nodes(spark, data_dir))
 
 
 def listing_count_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_reports(spark, data_dir).where(F.col("report") == "listingsByMainCat")
-    return H.category_trees(rows.withColumn("value", F.lit(None).cast("double")), max_depth=3)
+    shared_dir(spark)
+    nodes = H.category_nodes(rows.withColumn("value", F.lit(None).cast("double"))).checkpoint()
+    return H.category_trees(None, max_depth=3, nodes=nodes)
 
 
 # --- end to end ----------------------------------------------------------------

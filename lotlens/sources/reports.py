@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.functions.columns import project_once
+from lotlens.functions.columns import project_once, spread
 from lotlens.functions.text import java_trim
 
 REPORT_FIELDS = ("dayDate", "cat", "amount", "value")
@@ -45,7 +45,7 @@ def with_report_parse(lines: DataFrame, line_col: str = "line",
                       report: Column | None = None) -> DataFrame:
     """Parse every line; adds typed ``dayDate, cat, amount, value`` and ``reason``
     (null for a clean line). ``report`` is the report name of each line."""
-    df = project_once(lines, _v=F.try_parse_json(F.col(line_col)))
+    df = project_once(spread(lines), _v=F.try_parse_json(F.col(line_col)))
     df = df.select(
         "*",
         _json_type(F.col("_v")).alias("_t"),
