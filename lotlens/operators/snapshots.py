@@ -197,3 +197,54 @@ __all__ = [
     "snapshot_gap_report", "late_file_report", "first_deliveries", "redelivered_files",
     "exact_duplicate_lines", "ingest_reconciliation", "stamp_line", "parse_day",
 ]
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states the same results independently of the Spark expressions above.
+
+#: Strict yyyyMMdd day directory, the file stem, and the stamped daily line.
+COMPACT_SNAPSHOTS_SQL = """
+WITH f AS (
+  SELECT split_part(file_path, '/', 1) AS day,
+         replace(string_split(file_path, '/')[-1], '.ll', '') AS stem, raw
+  FROM snapshot_lines)
+SELECT day, replace(replace(raw, ']', ''), 'LatestListing [', 'date=' || stem || ',') AS line
+FROM f
+WHERE regexp_full_match(day, '[0-9]{8}') AND try_strptime(day, '%Y%m%d') IS NOT NULL
+"""
+
+#: Lines and distinct deliveries per valid day directory.
+DAILY_LINE_COUNTS_SQL = """
+SELECT split_part(file_path, '/', 1) AS day, count(*) AS lines,
+       count(DISTINCT (file_path, arrived_at)) AS files
+FROM snapshot_lines
+WHERE regexp_full_match(split_part(file_path, '/', 1), '[0-9]{8}')
+  AND try_strptime(split_part(file_path, '/', 1), '%Y%m%d') IS NOT NULL
+GROUP BY 1
+"""
+
+#: First problem of every delivery that must not be merged as it is.
+SNAPSHOT_QUARANTINE_SQL = """
+WITH d AS (
+  SELECT file_path, arrived_at, count(*) AS lines,
+         split_part(file_path, '/', 1) AS day,
+         string_split(file_path, '/')[-1] AS name,
+         replace(string_split(file_path, '/')[-1], '.ll', '') AS stem
+  FROM snapshot_lines GROUP BY file_path, arrived_at),
+r AS (
+  SELECT *, CASE
+    WHEN NOT (regexp_full_match(day, '[0-9]{8}') AND try_strptime(day, '%Y%m%d') IS NOT NULL)
+      THEN 'bad_day_dir'
+    WHEN NOT suffix(name, '.ll') THEN 'bad_extension'
+    WHEN NOT (regexp_full_match(stem, '[0-9]{12}')
+              AND try_strptime(stem, '%Y%m%d%H%M') IS NOT NULL) THEN 'bad_stamp'
+    WHEN substr(stem, 1, 8) <> day THEN 'day_mismatch' END AS reason
+  FROM d)
+SELECT file_path, arrived_at, lines, reason FROM r WHERE reason IS NOT NULL
+"""
+
+#: Lines that occur more than once in the same daily file.
+EXACT_DUPLICATE_LINES_SQL = """
+SELECT day_file, line, count(*) AS copies FROM daily_lines
+GROUP BY day_file, line HAVING count(*) > 1
+"""
