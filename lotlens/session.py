@@ -42,12 +42,19 @@ def shared_dir(spark: SparkSession) -> str:
     is made and recorded in the session so that later calls agree.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    current = spark.sparkContext.getCheckpointDir()
+    if not configured and current:
+        return current.rstrip("/")
     if not configured:
         configured = tempfile.mkdtemp(prefix="lotlens-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
+        try:
+            spark.conf.set("spark.checkpoint.dir", configured)
+        except Exception:
+            # Some deployments refuse core settings at run time; the folder set
+            # on the context below is what later calls read back.
+            pass
+    if not current:
+        spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
