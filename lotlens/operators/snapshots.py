@@ -248,3 +248,30 @@ EXACT_DUPLICATE_LINES_SQL = """
 SELECT day_file, line, count(*) AS copies FROM daily_lines
 GROUP BY day_file, line HAVING count(*) > 1
 """
+
+#: Snapshot rows of valid day directories with their directory parts and stamp.
+READ_SNAPSHOTS_SQL = """
+SELECT split_part(file_path, '/', 1) AS dirDay, split_part(file_path, '/', 2) AS catId,
+       replace(string_split(file_path, '/')[-1], '.ll', '') AS stamp,
+       line_no, raw, arrived_at
+FROM snapshot_lines
+WHERE regexp_full_match(split_part(file_path, '/', 1), '[0-9]{8}')
+  AND try_strptime(split_part(file_path, '/', 1), '%Y%m%d') IS NOT NULL
+"""
+
+#: Deliveries arriving more than 60 minutes after the UTC time in their file stem.
+LATE_FILE_REPORT_SQL = """
+WITH d AS (
+  SELECT file_path, arrived_at, count(*) AS lines,
+         replace(string_split(file_path, '/')[-1], '.ll', '') AS stem
+  FROM snapshot_lines GROUP BY file_path, arrived_at),
+s AS (
+  SELECT *, CASE WHEN regexp_full_match(stem, '[0-9]{12}')
+                 THEN try_strptime(stem, '%Y%m%d%H%M') END AS stamp_local
+  FROM d)
+SELECT file_path, arrived_at, timezone('UTC', stamp_local) AS stamp_time,
+       CAST(floor((epoch(arrived_at) - epoch(stamp_local)) / 60) AS BIGINT) AS delay_minutes,
+       lines
+FROM s
+WHERE stamp_local IS NOT NULL AND epoch(arrived_at) - epoch(stamp_local) > 3600
+"""
