@@ -166,11 +166,11 @@ def redelivered_files(snapshots: DataFrame) -> DataFrame:
                .groupBy("file_path", "arrived_at")
                .agg(F.count(F.lit(1)).alias("kinds"),
                     F.count(F.when(F.col("n") == F.col("n_first"), F.lit(1))).alias("same")))
-    verdict = (matched.join(kinds_first, "file_path")
+    comparison = (matched.join(kinds_first, "file_path")
                .groupBy("file_path", "lines_first")
                .agg(F.bool_and((F.col("kinds") == F.col("kinds_first"))
                                & (F.col("same") == F.col("kinds"))).alias("same_content")))
-    return per_path.join(verdict, "file_path").select(
+    return per_path.join(comparison, "file_path").select(
         "file_path", "deliveries", "first_arrival", "last_arrival",
         F.col("lines_first").cast("bigint").alias("lines_first"), "same_content")
 
