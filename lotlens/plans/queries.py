@@ -333,3 +333,12 @@ def snapshots_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = touched_day_lines(T.daily_lines(spark, data_dir),
                               Sn.compact_snapshots(T.snapshot_lines(spark, data_dir)))
     return R.daily_reports(L.parse_listings(lines, on_error="skip"))
+
+
+def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-category history of listing counts from stored ``listingsByMainCat``
+    reports: one row per category, days newest first, partial files added up."""
+    h = Hi.category_history(read_reports(spark, data_dir), report="listingsByMainCat")
+    return (h.groupBy("cat")
+            .agg(F.sort_array(F.collect_list(F.struct("dayDate", "amount")), asc=False)
+                 .alias("series")))

@@ -150,3 +150,20 @@ def test_history_over_split_inputs_adds_up(spark, sf01):
     assert a.keys() == b.keys()
     for k in a:
         assert a[k][0] == b[k][0] and a[k][1] == pytest.approx(b[k][1])
+
+
+def test_listing_history_matches_plain_sum(spark, sf01):
+    from lotlens.plans import queries as Q
+    want = {}
+    for r in T.report_lines(spark, sf01).collect():
+        row = plain_read(r.line, r.report_file.split("/")[2])
+        if row and row[0] == "listingsByMainCat":
+            key = (row[2], row[1])
+            want[key] = want.get(key, 0) + row[3]
+    got = {}
+    for r in Q.listing_history(spark, sf01).collect():
+        days = [s.dayDate for s in r.series]
+        assert days == sorted(days, reverse=True)
+        for s in r.series:
+            got[(r.cat, s.dayDate)] = s.amount
+    assert got == want and len(got) > 0
