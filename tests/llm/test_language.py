@@ -33,10 +33,14 @@ def test_held_out_texts(spark):
 def test_chances_of_all_next_letters_add_up():
     model = L._join(["aa"], [L.fit_one(pa.array(["kalo mitu kaka lolo mimi", "tutu kalo"]))])
     letters = "kalomitu "
+
+    def chance(context, letter):
+        codes = np.array([ord(c) for c in context + letter], dtype=np.uint64)
+        return float(np.exp(-model._cost(codes, np.array([0]))[0, 0]))
+
     for context in ("kal", "o m", "zzz"):
-        codes = [np.array([ord(c) for c in context + letter], dtype=np.uint64) for letter in letters]
-        total = sum(float(np.exp(-model._cost(c, np.array([0]))[0, 0])) for c in codes)
-        assert total == pytest.approx(1, abs=0.02)
+        seen = sum(chance(context, letter) for letter in letters)
+        assert seen + (L.ALPHABET - len(letters)) * chance(context, "q") == pytest.approx(1)
 
 
 def test_odd_rows(spark):
