@@ -15,16 +15,3 @@ def project_once(df: DataFrame, **columns: Column) -> DataFrame:
     """
     return df.select("*", F.inline(F.array(F.struct(
         *[c.alias(name) for name, c in columns.items()]))))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work at least one partition per core.
-
-    A small input stored as one large row group scans as a single task; it is
-    redistributed round-robin. Large inputs already scan as many splits and are
-    returned unchanged, so no shuffle is added where the data is big.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -126,15 +126,15 @@ def distinct_auctions_by_main_cat(categories_with_bid: DataFrame) -> DataFrame:
 
 
 def approx_distinct_auctions_by_main_cat(categories: DataFrame,
-                                         rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct auctions per (dayDate, main category).
+                                         log_registers: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct auctions per (dayDate, main category).
 
-    ``rsd`` is the relative standard deviation of the sketch; 0.01 keeps every
-    group well inside a 5% error. The sketch is built map-side, so each task
-    ships one small register array per group instead of the ids.
+    With 2**14 registers the standard error is below 1%, and small groups are
+    counted exactly. The sketch is built map-side, so each task ships one small
+    register array per group instead of the ids.
     """
     return (categories.groupBy("dayDate", "cat")
-            .agg(F.approx_count_distinct("id", rsd).cast("double").alias("auctions_est")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", F.lit(log_registers))).cast("double").alias("auctions_est")))
 
 
 def approx_price_quantiles(transactions: DataFrame, accuracy: int = 10_000) -> DataFrame:

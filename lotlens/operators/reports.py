@@ -61,9 +61,11 @@ def transactions_by_3cat(transactions: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("amount"), _money_sum()))
 
 
-def daily_reports(listings: DataFrame) -> DataFrame:
+def daily_reports(listings: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """All three reports as one table ``report, dayDate, cat, amount, value``.
 
+    ``by`` names further columns that the rows are kept apart by; they come first.
+
     The listings are scanned once: each sighting is expanded to at most three
     (report, cat) keys and a single aggregation computes every report.
     """
@@ -73,12 +75,12 @@ def daily_reports(listings: DataFrame) -> DataFrame:
         F.struct(F.lit(REPORT_NAMES[2]).alias("report"), three_level_cat("cat").alias("cat")),
     )
     keys = F.when(F.col("bid"), keys).otherwise(F.slice(keys, 1, 1))
-    exploded = listings.select("dayDate", "priceInfo", F.inline(keys))
-    return (exploded.groupBy("report", "dayDate", "cat")
+    exploded = listings.select(*by, "dayDate", "priceInfo", F.inline(keys))
+    return (exploded.groupBy(*by, "report", "dayDate", "cat")
             .agg(F.count(F.lit(1)).alias("amount"),
                  F.when(F.col("report") != REPORT_NAMES[0], F.sum("priceInfo"))
                  .cast("double").alias("value"))
-            .select(*REPORT_COLUMNS))
+            .select(*by, *REPORT_COLUMNS))
 
 
 def report_consistency_check(by_3cat: DataFrame, by_main: DataFrame,

@@ -42,51 +42,72 @@ def touched_day_lines(daily: DataFrame, compacted: DataFrame) -> DataFrame:
 
 
 def read_daily_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Daily lines written by :func:`lotlens.sources.sinks.write_daily_lines` as
-    ``day_file, line``. A folder without files gives no rows."""
+    """Daily lines as ``day_file, line``, from either layout.
+
+    The folder holds what :func:`lotlens.sources.sinks.write_daily_lines` wrote, or
+    plain files named by their day; files in other subfolders are left out. A
+    folder that does not exist gives no rows.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return spark.createDataFrame([], "day_file string, line string")
-    df = spark.read.schema("value string, day string").text(path)
-    return df.select(F.col("day").alias("day_file"), F.col("value").alias("line"))
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    if any(name.startswith("day=") for name in names):
+        df = spark.read.schema("value string, day string, batch string").text(path)
+        return df.select(F.col("day").alias("day_file"), F.col("value").alias("line"))
+    if not any(not name.startswith(("_", ".")) for name in names):
+        return spark.createDataFrame([], "day_file string, line string")
+    return spark.read.text(path).select(F.col("_metadata.file_name").alias("day_file"),
+                                        F.col("value").alias("line"))
+
+
+def delivery_batch(snapshots: DataFrame) -> str:
+    """A name for a set of deliveries; the same deliveries always have the same."""
+    files = snapshots.select("file_path", "arrived_at").distinct()
+    total = files.agg(F.sum(F.xxhash64("file_path", "arrived_at").cast("decimal(38,0)"))).first()[0]
+    return f"{int(total or 0) % (1 << 64):016x}"
 
 
 def compact_snapshot_tree(snapshots: DataFrame, daily_out: str,
                           quarantine_out: str | None = None) -> None:
-    """Stamp snapshot lines and append them to their day's daily files.
+    """Stamp snapshot lines and add them to their day's daily files.
 
-    Files under invalid day directories go to ``quarantine_out`` instead. The
-    input files are left in place.
+    Files under invalid day directories are listed in ``quarantine_out`` instead.
+    The input files are left in place. The same snapshots written again replace
+    themselves; other batches stay, in the daily files and in the quarantine.
     """
-    sinks.write_daily_lines(Sn.compact_snapshots(snapshots), daily_out)
+    batch = delivery_batch(snapshots)
+    sinks.write_daily_lines(Sn.compact_snapshots(snapshots), daily_out, batch)
     if quarantine_out:
-        sinks.write_table(Sn.snapshot_quarantine(snapshots), quarantine_out)
+        sinks.write_table(Sn.snapshot_quarantine(snapshots).withColumn("batch", F.lit(batch)),
+                          quarantine_out, partition_by=["batch"])
 
 
 def run_daily_reports(lines: DataFrame, out: str, rejected_out: str | None = None,
                       on_error: str = "fail") -> DataFrame:
     """Daily lines (``day_file, line``) to the three named reports under ``out``.
 
-    Every day present in ``lines`` is rewritten, so ``lines`` must hold all lines
-    of those days. The parsed listings are persisted once and feed every report.
-    With ``on_error="skip"``, rejected lines are written to ``rejected_out``.
+    The reports of every daily file present in ``lines`` are rewritten, so ``lines``
+    must hold all lines of those files. With ``on_error="skip"``, rejected lines are
+    written to ``rejected_out``, by daily file as well. Returns the reports.
     """
-    listings = L.parse_listings(lines, on_error=on_error).persist()
+    listings = L.parse_listings(lines, on_error=on_error, keep=["day_file"])
+    by_file = R.daily_reports(listings.withColumnRenamed("day_file", "fileDay"), by=("fileDay",)).persist()
     try:
-        reports = R.daily_reports(listings)
-        sinks.write_reports(reports, out)
-        if rejected_out and on_error == "skip":
-            sinks.write_table(L.rejected_lines(lines, keep=["day_file"]), rejected_out)
-        return reports
+        sinks.write_reports(by_file, out)
     finally:
-        listings.unpersist()
+        by_file.unpersist()
+    if rejected_out and on_error == "skip":
+        rejected = L.rejected_lines(lines, keep=["day_file"])
+        sinks.write_table(rejected, rejected_out, partition_by=["day_file"])
+    return R.daily_reports(L.parse_listings(lines, on_error=on_error))
 
 
 def snapshots_to_reports(snapshots: DataFrame, daily_dir: str, reports_out: str,
                          quarantine_out: str | None = None) -> None:
-    """Append new snapshots to the daily files, then rebuild the reports of every
+    """Add new snapshots to the daily files, then rebuild the reports of every
     day that received lines, from all lines of those days."""
     spark = snapshots.sparkSession
     compacted = Sn.compact_snapshots(snapshots)
@@ -125,7 +146,10 @@ def upsert_history(spark: SparkSession, new_report_paths: str | list[str],
 def run_conversion(spark: SparkSession, report_paths: str | list[str], out: str,
                    converter: Callable[[DataFrame], DataFrame] = category_trees,
                    report: str = "transactionsBy3Cat") -> DataFrame:
-    """Apply a converter (report rows -> ``name, json``) and write each document."""
+    """Apply a converter (report rows -> ``name, json``) and write each document.
+
+    Of a folder with several reports, only the files of ``report`` are read.
+    """
     rows = Rp.read_report_files(spark, report_paths, report=report)
     docs = converter(rows)
     sinks.write_documents(docs, out)

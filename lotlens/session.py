@@ -46,6 +46,9 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured and current:
         return current.rstrip("/")
     if not configured:
+        if not spark.sparkContext.master.startswith("local") \
+                or spark.sparkContext.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor sees")
         configured = tempfile.mkdtemp(prefix="lotlens-")
         try:
             spark.conf.set("spark.checkpoint.dir", configured)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.functions.columns import project_once, spread
+from lotlens.functions.columns import project_once
 from lotlens.functions.text import java_trim
 
 REPORT_FIELDS = ("dayDate", "cat", "amount", "value")
@@ -45,7 +45,12 @@ def with_report_parse(lines: DataFrame, line_col: str = "line",
                       report: Column | None = None) -> DataFrame:
     """Parse every line; adds typed ``dayDate, cat, amount, value`` and ``reason``
     (null for a clean line). ``report`` is the report name of each line."""
-    df = project_once(spread(lines), _v=F.try_parse_json(F.col(line_col)))
+    # inside brackets, text after the object or a second object shows: the parse fails or finds two
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col(line_col), F.lit("]")))
+    df = project_once(lines, _all=whole)
+    alone = F.try_variant_get(F.col("_all"), "$[1]", "variant").isNull() \
+        & java_trim(F.col(line_col)).endswith("}")
+    df = df.withColumn("_v", F.when(alone, F.try_variant_get(F.col("_all"), "$[0]", "variant")))
     df = df.select(
         "*",
         _json_type(F.col("_v")).alias("_t"),
@@ -109,28 +114,19 @@ def read_report_files(spark: SparkSession, paths: str | list[str],
                       report: str | None = None) -> DataFrame:
     """Read JSON Lines report files by path or glob as one typed table.
 
-    Each line is validated as in :func:`read_reports`. The report name is
-    ``report`` when given, otherwise the path segment that names a known report.
-    A ``dayDate=<day>`` directory (as written by
-    :func:`lotlens.sources.sinks.export_daily_report`) supplies the day when a
-    line lacks it.
+    Each line is validated as in :func:`read_reports`. The report name is the path
+    segment that names a known report. With ``report``, only files of that name are
+    read, and files whose path names none are taken to be of it.
     """
     from lotlens.operators.reports import REPORT_NAMES
     paths = [paths] if isinstance(paths, str) else list(paths)
     raw = (spark.read.format("text").option("recursiveFileLookup", "true").load(paths)
            .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("_path")))
+    named = F.filter(F.split(F.col("_path"), "/"), lambda s: s.isin(*REPORT_NAMES))
+    name = F.coalesce(F.try_element_at(named, F.lit(-1)), F.lit(report))
     if report is not None:
-        name = F.lit(report)
-    else:
-        segs = F.split(F.col("_path"), "/")
-        name = F.element_at(F.filter(segs, lambda s: s.isin(*REPORT_NAMES)), -1)
-    dir_day = F.regexp_extract(F.col("_path"), r"/dayDate=([^/]+)/", 1)
-    patched = F.when(
-        (dir_day != "") & ~F.col("line").contains('"dayDate"'),
-        F.regexp_replace(F.col("line"), r"^\s*\{", F.concat(F.lit('{"dayDate":"'), dir_day,
-                                                          F.lit('",'))),
-    ).otherwise(F.col("line"))
-    parsed = with_report_parse(raw.withColumn("line", patched), "line", name)
+        raw = raw.where(name == report)
+    parsed = with_report_parse(raw, "line", name)
     return parsed.where(F.col("_valid")).select(
         F.col("_report").alias("report"), F.col("_day").alias("dayDate"),
         F.col("_cat").alias("cat"), F.col("_amt").alias("amount"),

@@ -45,9 +45,19 @@ def test_read_reports_matches_json_module(spark, request, which):
             want[row] += 1
     got = Counter(tuple(r) for r in Rp.read_reports(lines).collect())
     assert got == want
-    bad = Counter(r.line for r in Rp.report_line_quarantine(lines).collect())
-    for line in bad:
-        assert line is not None
+    read = {r.line for r in lines.collect() if plain_read(r.line, r.report_file.split("/")[2])}
+    for r in Rp.report_line_quarantine(lines).collect():
+        assert (r.line in read) == (r.reason in ("value_missing", "extra_field"))
+
+
+def test_text_after_the_object_is_no_report_line(spark):
+    good = '{"dayDate":"20240101","cat":"a","amount":1,"value":1.0}'
+    made_up = [good, good + " ", good + " junk", good + good, good + "," + good, good + ",null"]
+    lines = spark.createDataFrame([("reports/20240101/transactionsByMainCat/r.json", s) for s in made_up],
+                                  "report_file string, line string")
+    assert Rp.read_reports(lines).count() == 2
+    assert {(r.line, r.reason) for r in Rp.report_line_quarantine(lines).collect()} == \
+        {(s, "not_json") for s in made_up[2:]}
 
 
 def test_quarantine_reasons(spark):

@@ -57,15 +57,14 @@ def test_tree_to_reports_to_documents(spark, tmp_out):
                                                                       ("20150829", 1)]
     before = sorted(map(tuple, Rp.read_report_files(spark, reports).collect()))
     jobs.snapshots_to_reports(snaps, daily, reports, quarantine)
-    # compaction appends (so the day doubles) and the day's report is rebuilt from all lines
-    assert jobs.read_daily_lines(spark, daily).count() == 6
-    after = Rp.read_report_files(spark, f"{reports}/transactionsByMainCat").collect()
-    assert sorted((r.dayDate, r.amount) for r in after) == [("20150828", 2), ("20150829", 2)]
+    # a rerun of the same snapshots changes nothing
+    assert jobs.read_daily_lines(spark, daily).count() == 3
+    assert sorted(map(tuple, Rp.read_report_files(spark, reports).collect())) == before
     assert len(before) == 6
 
     docs_out = os.path.join(tmp_out, "docs")
     jobs.run_conversion(spark, f"{reports}/transactionsBy3Cat", docs_out)
-    jobs.run_conversion(spark, f"{reports}/transactionsBy3Cat", docs_out)
+    jobs.run_conversion(spark, reports, docs_out)
     texts = spark.read.text(docs_out).collect()
     assert len(texts) == 2
     doc = json.loads([t.value for t in texts if "20150828" in t.value][0])
@@ -110,3 +109,32 @@ def test_upsert_history(spark, tmp_out):
                                                  "amount", "value").collect())
     assert got == [("a", "20240101", 1, 1.0), ("a", "20240102", 5, 5.0),
                    ("b", "20240103", 1, 1.5)]
+
+
+def test_later_batches_leave_earlier_days_whole(spark, tmp_out):
+    """A line dated another day, lines that cannot be read, and files that cannot be merged."""
+    daily, reports, quarantine = (os.path.join(tmp_out, d) for d in ("daily", "reports", "quarantine"))
+
+    def run(name, files):
+        make_tree(os.path.join(tmp_out, name), files)
+        jobs.snapshots_to_reports(read_snapshot_tree(spark, os.path.join(tmp_out, name)), daily, reports, quarantine)
+
+    junk = "no listing at all"
+    run("first", {"20240301/1/202403010900.ll": [LINE1, LINE1, LINE2, junk], "backup/1/202403010900.ll": [LINE1]})
+    # filed under the next day, though taken on the first; and a listing without a readable date
+    run("second", {"20240302/1/202403012359.ll": [LINE1, junk], "20240302/1/nodate.ll": [LINE2],
+                   "other/1/202403020900.ll": [LINE1]})
+    stored = Rp.read_report_files(spark, reports, report="listingsByMainCat")
+    counts = {r.dayDate: r.n for r in stored.groupBy("dayDate").agg(F.sum("amount").alias("n")).collect()}
+    assert counts == {"20240301": 4}
+    rejected = spark.read.parquet(f"{reports}/_rejected").select(F.col("day_file").cast("string")).collect()
+    assert {r.day_file for r in rejected} >= {"20240301", "20240302"}
+    assert {r.file_path.split("/")[0] for r in spark.read.parquet(quarantine).collect()} >= {"backup", "other"}
+
+
+def test_read_flat_daily_files(spark, tmp_out):
+    flat = os.path.join(tmp_out, "flat")
+    make_tree(flat, {"20240301": ["a", "", " b\t"], "20240302": ["c"], "sub/20240303": ["d"]})
+    got = sorted(map(tuple, jobs.read_daily_lines(spark, flat).collect()))
+    assert got == [("20240301", ""), ("20240301", " b\t"), ("20240301", "a"), ("20240302", "c")]
+    assert jobs.read_daily_lines(spark, os.path.join(tmp_out, "none")).count() == 0
