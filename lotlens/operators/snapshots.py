@@ -100,6 +100,24 @@ def daily_line_counts(snapshots: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("files")))
 
 
+def snapshot_coverage(snapshots: DataFrame) -> DataFrame:
+    """Quarter-hours with a clean snapshot, and their share of the day's 96, per category directory and day.
+
+    A stamp counts for the nearest quarter-hour. Every category directory is shown for every day that
+    occurs, with zero where it has none; the list of days is one small array.
+    """
+    quarter = F.floor((F.unix_seconds(parse_stamp(stem())) + 450) / 900)
+    seen = (snapshots.select("file_path").distinct().where(quarantine_reason().isNull())
+            .select(category_dir().alias("cat_id"), quarter.alias("quarter")).distinct()
+            .groupBy("cat_id", F.date_format(F.timestamp_seconds(F.col("quarter") * 900), "yyyyMMdd").alias("day"))
+            .agg(F.count(F.lit(1)).alias("snapshots")))
+    days = seen.select(F.array_sort(F.collect_set("day"))).scalar()
+    grid = seen.select("cat_id").distinct().select("cat_id", F.explode(days).alias("day"))
+    count = F.coalesce("snapshots", F.lit(0)).cast("bigint")
+    return grid.join(seen, ["cat_id", "day"], "left") \
+        .select("cat_id", "day", count.alias("snapshots"), F.round(count / 96, 6).alias("share"))
+
+
 def snapshot_gap_report(snapshots: DataFrame, threshold_minutes: int = 20) -> DataFrame:
     """Holes longer than the threshold in each category's snapshot schedule.
 

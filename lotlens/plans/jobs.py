@@ -28,19 +28,6 @@ from lotlens.sources import reports as Rp
 from lotlens.sources import sinks
 
 
-def touched_day_lines(daily: DataFrame, compacted: DataFrame) -> DataFrame:
-    """All lines ``(day, line)`` of the days that ``compacted`` adds lines to.
-
-    ``daily`` holds existing daily lines as ``day_file, line``; ``compacted`` the
-    new stamped lines as ``day, line``. A day's report must be rebuilt from every
-    line of that day, old and new.
-    """
-    old = daily.select(F.col("day_file").alias("day"), "line")
-    new = compacted.select("day", "line")
-    touched = new.select("day").distinct()
-    return old.join(touched, "day", "left_semi").unionByName(new)
-
-
 def read_daily_lines(spark: SparkSession, path: str) -> DataFrame:
     """Daily lines as ``day_file, line``, from either layout.
 
@@ -55,7 +42,7 @@ def read_daily_lines(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], "day_file string, line string")
     names = [status.getPath().getName() for status in fs.listStatus(hpath)]
     if any(name.startswith("day=") for name in names):
-        df = spark.read.schema("value string, day string, batch string").text(path)
+        df = spark.read.schema("value string, day string, batch string").option("lineSep", "\n").text(path)
         return df.select(F.col("day").alias("day_file"), F.col("value").alias("line"))
     if not any(not name.startswith(("_", ".")) for name in names):
         return spark.createDataFrame([], "day_file string, line string")
@@ -106,7 +93,7 @@ def run_daily_reports(lines: DataFrame, out: str, rejected_out: str | None = Non
 
 
 def snapshots_to_reports(snapshots: DataFrame, daily_dir: str, reports_out: str,
-                         quarantine_out: str | None = None) -> None:
+                         quarantine_out: str | None = None) -> DataFrame:
     """Add new snapshots to the daily files, then rebuild the reports of every
     day that received lines, from all lines of those days."""
     spark = snapshots.sparkSession
@@ -115,9 +102,9 @@ def snapshots_to_reports(snapshots: DataFrame, daily_dir: str, reports_out: str,
     compact_snapshot_tree(snapshots, daily_dir, quarantine_out)
     lines = read_daily_lines(spark, daily_dir).join(
         touched.withColumnRenamed("day", "day_file"), "day_file", "left_semi")
-    run_daily_reports(lines, reports_out,
-                      rejected_out=f"{reports_out}/_rejected" if quarantine_out else None,
-                      on_error="skip")
+    return run_daily_reports(lines, reports_out,
+                             rejected_out=f"{reports_out}/_rejected" if quarantine_out else None,
+                             on_error="skip")
 
 
 def run_history(spark: SparkSession, report_paths: str | list[str], out: str,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.functions.categories import main_cat
-from lotlens.session import shared_dir
+from lotlens.session import scratch_path, shared_dir
 
 from lotlens.operators import auctions as A
 from lotlens.operators import hierarchy as H
@@ -22,7 +22,9 @@ from lotlens.operators import reports as R
 from lotlens.operators import series as S
 from lotlens.operators import snapshots as Sn
 from lotlens.operators.fields import listing_fields as _listing_fields
+from lotlens.plans import jobs
 from lotlens.sources import reports as Rp
+from lotlens.sources import sinks
 from lotlens.sources import tables as T
 
 #: Prefixes totalled by :func:`category_prefix_totals` unless others are given.
@@ -85,8 +87,9 @@ def transactions_by_3cat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three named daily reports over every daily line, malformed lines skipped."""
-    return R.daily_reports(parsed_listings(spark, data_dir))
+    """The three daily reports over all daily lines; also written, with rejected lines, to a new folder."""
+    out = scratch_path(spark, "reports")
+    return jobs.run_daily_reports(T.daily_lines(spark, data_dir), out, f"{out}/_rejected", on_error="skip")
 
 
 def report_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +164,10 @@ def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Sn.compact_snapshots(T.snapshot_lines(spark, data_dir))
+    """Stamped lines of all snapshots; also written to daily files, with a quarantine, in a new folder."""
+    snapshots, out = T.snapshot_lines(spark, data_dir), scratch_path(spark, "daily")
+    jobs.compact_snapshot_tree(snapshots, f"{out}/lines", f"{out}/quarantine")
+    return Sn.compact_snapshots(snapshots)
 
 
 def snapshot_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,6 +182,11 @@ def snapshot_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Sn.snapshot_gap_report(T.snapshot_lines(spark, data_dir), threshold_minutes=20)
 
 
+def snapshot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the 96 quarter-hour snapshots that arrived, for each category directory and day."""
+    return Sn.snapshot_coverage(T.snapshot_lines(spark, data_dir))
+
+
 def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Sn.late_file_report(T.snapshot_lines(spark, data_dir), limit_minutes=60)
 
@@ -210,7 +221,12 @@ def category_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Hi.series_by_category(category_history(spark, data_dir))
+    """Per-category history lists; also written, with the lines that can't be read, to a new folder."""
+    out = scratch_path(spark, "history")
+    series = series_by_category(spark, data_dir)
+    sinks.write_table(series, f"{out}/series")
+    sinks.write_table(report_line_quarantine(spark, data_dir), f"{out}/quarantine")
+    return series
 
 
 def last_n_days_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,7 +302,7 @@ def _nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _nodes(spark, data_dir).select(*H.NODE_COLUMNS)
+    return H.category_nodes(_three_level_rows(spark, data_dir)).select(*H.NODE_COLUMNS)
 
 
 def subtree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,38 +319,35 @@ def breadcrumbs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.drill_down(H.subtree_totals(_nodes(spark, data_dir)), focus="home-garden")
+    rows = _three_level_rows(spark, data_dir)
+    latest = rows.where(F.col("dayDate") == rows.select(F.max("dayDate")).scalar())
+    shared_dir(spark)
+    return H.drill_down(H.subtree_totals(H.category_nodes(latest).checkpoint()), focus="home-garden")
 
 
 def sibling_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.sibling_shares(H.subtree_totals(_nodes(spark, data_dir)))
 
 
+def _written(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write each document under its name in a new shared folder and return them."""
+    sinks.write_documents(docs, scratch_path(spark, "documents"))
+    return docs
+
+
 def tree_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.category_trees(None, max_depth=3, nodes=_nodes(spark, data_dir))
+    return _written(spark, H.category_trees(None, max_depth=3, nodes=_nodes(spark, data_dir)))
 
 
 def listing_count_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_reports(spark, data_dir).where(F.col("report") == "listingsByMainCat")
     shared_dir(spark)
     nodes = H.category_nodes(rows.withColumn("value", F.lit(None).cast("double"))).checkpoint()
-    return H.category_trees(None, max_depth=3, nodes=nodes)
+    return _written(spark, H.category_trees(None, max_depth=3, nodes=nodes))
 
 
 # --- end to end ----------------------------------------------------------------
 
-def snapshots_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily reports of every day that new snapshot lines touch, over all its lines.
-
-    The compacted snapshot lines are appended to the existing daily lines; only
-    the touched days are re-parsed and re-reported, but each of them in full.
-    """
-    from lotlens.plans.jobs import touched_day_lines
-    lines = touched_day_lines(T.daily_lines(spark, data_dir),
-                              Sn.compact_snapshots(T.snapshot_lines(spark, data_dir)))
-    return R.daily_reports(L.parse_listings(lines, on_error="skip"))
-
-
 def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-category history of listing counts from stored ``listingsByMainCat``
     reports: one row per category, days newest first, partial files added up."""
