@@ -2,7 +2,7 @@
 
 A daily line looks like::
 
-    date=201508280242,title=saw, link=/tools/saws/auction-936782526.htm, closingTimeText=closes in 2 mins, bidInfo=, priceInfo=$45.00;
+    date=202403180915,title=oak desk, link=/home/desks/auction-1000000001.htm, closingTimeText=closes in 9 mins, bidInfo=, priceInfo=$80.00;
 
 Nothing is quoted, so a comma inside a title cuts it short and a title fragment
 such as ``title=b`` can overwrite an earlier key. These rules are kept on
