@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlens.functions.categories import depth, main_cat
-from lotlens.functions.dates import epoch_ms_to_day, utc_hour
+from lotlens.functions.dates import epoch_ms_to_day, truncate_to_hour, utc_hour
 from lotlens.operators.listings import LISTING_COLUMNS
 
 
@@ -89,6 +89,74 @@ def last_sightings(listings: DataFrame) -> DataFrame:
             .select("_p.row.*"))
 
 
+def close_outcomes(listings: DataFrame) -> DataFrame:
+    """Each auction at its last sighting before closing: ``id, last_seen, closing_ms, had_bid, delay_secs``.
+
+    A sighting counts when it was observed before the closing time that it gives. An auction
+    without one (only seen closed, days ahead or without a time) has nulls. ``delay_secs`` tells how
+    much bidding time the sighting missed, and so how far a sales estimate can be trusted.
+    """
+    before_close = F.unix_millis("observedAt") < F.col("closingDate")
+    ranked = _ranked(preference_key(), ["observedAt", "closingDate", "bid"])
+    last = F.col("_last.row")
+    return (listings.groupBy("id").agg(F.min(F.when(before_close, ranked)).alias("_last"))
+            .select("id", last["observedAt"].alias("last_seen"), last["closingDate"].alias("closing_ms"),
+                    last["bid"].alias("had_bid"),
+                    F.floor((last["closingDate"] - F.unix_millis(last["observedAt"])) / 1000)
+                    .cast("bigint").alias("delay_secs")))
+
+
+def category_moves(listings: DataFrame) -> DataFrame:
+    """Auctions seen under more than one category path: ``id, first_cat, last_cat``.
+
+    Only timed sightings count. One that moved away and back is listed with equal paths.
+    """
+    ranked = _ranked(preference_key(), ["cat"])
+    return (listings.where(F.col("observedAt").isNotNull()).groupBy("id")
+            .agg(F.max(ranked).alias("_first"), F.min(ranked).alias("_last"),
+                 (F.min("cat") != F.max("cat")).alias("_moved"))
+            .where("_moved")
+            .select("id", F.col("_first.row.cat").alias("first_cat"), F.col("_last.row.cat").alias("last_cat")))
+
+
+def relisted_auctions(listings: DataFrame) -> DataFrame:
+    """Auctions that offer again what an earlier one did not sell, with both prices.
+
+    The earlier auction never had a bid, was last seen before this one was first seen, and then had the
+    category and title that this one starts with. Of several, the one seen latest counts.
+
+    Every auction is an offer when it ends unsold and a candidate when it starts. The latest offer before a
+    candidate is either in the candidate's own hour or the latest of an earlier hour. So the windows run over
+    the events of one hour and over the hours of one title, and a title that everyone uses is split.
+    """
+    wanted = ["observedAt", "cat", "title", "priceInfo"]
+    ranked = _ranked(preference_key(), wanted)
+    auctions = (listings.where(F.col("observedAt").isNotNull()).groupBy("id")
+                .agg(F.max(ranked).alias("_first"), F.min(ranked).alias("_last"), F.max("bid").alias("sold")))
+
+    def event(seen: str, is_offer: bool) -> Column:
+        row = F.col(f"{seen}.row")
+        return F.struct(row["cat"].alias("cat"), row["title"].alias("title"), row["observedAt"].alias("at"),
+                        F.lit(is_offer).alias("is_offer"), row["priceInfo"].alias("price"))
+
+    events = (auctions.select("id", "sold", F.inline(F.array(event("_first", False), event("_last", True))))
+              .where((F.col("title") != "") & ~(F.col("is_offer") & F.col("sold")))
+              .withColumn("hour", truncate_to_hour("at")))
+    offer = F.max(F.when(F.col("is_offer"), F.struct("at", "id", "price")))
+    item = ["cat", "title"]
+    # At equal times candidates come first: an offer must be strictly earlier.
+    in_hour = Window.partitionBy(*item, "hour").orderBy("at", "is_offer") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hours_before = Window.partitionBy(*item).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (events.groupBy(*item, "hour").agg(offer.alias("_offer"))
+               .select(*item, "hour", F.max("_offer").over(hours_before).alias("_carried")))
+    found = (events.withColumn("_near", offer.over(in_hour)).where(~F.col("is_offer"))
+             .join(carried, [*item, "hour"])
+             .withColumn("_offer", F.coalesce("_near", "_carried")).where(F.col("_offer").isNotNull()))
+    return found.select("id", F.col("_offer.id").alias("earlier_id"), F.col("_offer.at").alias("earlier_seen"),
+                        F.col("at").alias("relisted_at"), F.col("_offer.price").alias("earlier_price"), "price")
+
+
 def estimated_sales_by_close_day(listings: DataFrame) -> DataFrame:
     """Auctions whose last sighting shows a bid, counted and valued per UTC closing
     day and main category of that sighting."""

@@ -15,7 +15,7 @@ partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.functions.categories import main_cat, three_level_cat
@@ -83,28 +83,23 @@ def daily_reports(listings: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
             .select(*by, *REPORT_COLUMNS))
 
 
-def report_consistency_check(by_3cat: DataFrame, by_main: DataFrame,
-                             tolerance: float = 0.005) -> DataFrame:
+def report_consistency_check(reports: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Days and main categories where the three-level report, rolled up, disagrees
-    with the main-category report. Empty on correct reports."""
-    rolled = (by_3cat.groupBy(F.col("dayDate").alias("_d3"), main_cat("cat").alias("_c3"))
-              .agg(F.sum("amount").alias("amount_3cat"), F.sum("value").alias("value_3cat")))
-    main = by_main.select(F.col("dayDate").alias("_dm"), F.col("cat").alias("_cm"),
-                          F.col("amount").alias("amount_main"),
-                          F.col("value").alias("value_main"))
-    joined = rolled.join(main, F.col("_d3").eqNullSafe(F.col("_dm"))
-                         & F.col("_c3").eqNullSafe(F.col("_cm")), "full_outer")
-    out = joined.select(
-        F.when(F.col("_c3").isNotNull() | F.col("_d3").isNotNull(), F.col("_d3"))
-        .otherwise(F.col("_dm")).alias("dayDate"),
-        F.coalesce("_c3", "_cm").alias("cat"),
-        F.coalesce("amount_3cat", F.lit(0)).cast("bigint").alias("amount_3cat"),
-        F.coalesce("value_3cat", F.lit(0.0)).alias("value_3cat"),
-        F.coalesce("amount_main", F.lit(0)).cast("bigint").alias("amount_main"),
-        F.coalesce("value_main", F.lit(0.0)).alias("value_main"),
-    )
-    return out.where((F.col("amount_3cat") != F.col("amount_main"))
-                     | (F.abs(F.col("value_3cat") - F.col("value_main")) > tolerance))
+    with the main-category report. Empty on correct reports.
+
+    ``reports`` is laid out as :func:`daily_reports` returns it; both sides are summed in one aggregation.
+    """
+    def total(report: str, column: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("report") == report, F.col(column))), F.lit(0))
+
+    sides = {"main": REPORT_NAMES[1], "3cat": REPORT_NAMES[2]}
+    out = (reports.where(F.col("report").isin(*sides.values()))
+           .groupBy("dayDate", main_cat("cat").alias("cat"))
+           .agg(*[total(report, "amount").cast("bigint").alias(f"amount_{side}") for side, report in sides.items()],
+                *[total(report, "value").cast("double").alias(f"value_{side}") for side, report in sides.items()]))
+    return (out.where((F.col("amount_3cat") != F.col("amount_main"))
+                      | (F.abs(F.col("value_3cat") - F.col("value_main")) > tolerance))
+            .select("dayDate", "cat", "amount_3cat", "value_3cat", "amount_main", "value_main"))
 
 
 def top_categories_by_value(by_3cat: DataFrame, k: int = 5) -> DataFrame:

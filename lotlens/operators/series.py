@@ -41,20 +41,17 @@ def align_series(history: DataFrame) -> DataFrame:
 
 def indexed_series(aligned: DataFrame, measure: str = "value") -> DataFrame:
     """Per category: ``key``, its 0-based ``series`` index, and points
-    ``{key, series, x, y}`` ordered by the 0-based day index ``x``."""
-    cats = aligned.select(F.sort_array(F.collect_set("cat"))).scalar()
-    days = aligned.select(F.sort_array(F.collect_set("dayDate"))).scalar()
-    series = (F.array_position(cats, F.col("cat")) - 1).cast("int")
-    x = (F.array_position(days, F.col("dayDate")) - 1).cast("int")
-    points = aligned.select(F.col("cat").alias("key"), series.alias("series"), x.alias("x"),
-                            _measure(measure).alias("y"))
-    return (points.groupBy("key", "series")
-            .agg(F.array_sort(F.collect_list(F.struct("x", "key", "series", "y")))
-                 .alias("_pts"))
-            .select("key", "series",
-                    F.transform("_pts", lambda p: F.struct(
-                        p["key"].alias("key"), p["series"].alias("series"),
-                        p["x"].alias("x"), p["y"].alias("y"))).alias("values")))
+    ``{key, series, x, y}`` ordered by the 0-based day index ``x``.
+
+    Every category of an aligned history has every day, so a day's index is its place in the category's own
+    sorted list. Only the distinct category names pass through one task, to be numbered.
+    """
+    names = aligned.select(F.col("cat").alias("key")).where(F.col("key").isNotNull()).distinct()
+    numbered = names.select("key", (F.row_number().over(Window.orderBy("key")) - 1).alias("series"))
+    lists = (aligned.groupBy(F.col("cat").alias("key"))
+             .agg(F.array_sort(F.collect_list(F.struct("dayDate", _measure(measure).alias("y")))).alias("_days")))
+    return lists.join(numbered, "key", "left").select("key", "series", F.transform("_days", lambda day, x: F.struct(
+        F.col("key").alias("key"), F.col("series").alias("series"), x.alias("x"), day["y"].alias("y"))).alias("values"))
 
 
 def epoch_series(history: DataFrame, measure: str = "value") -> DataFrame:

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotlens.functions.dates import is_day, parse_day, parse_stamp
+from lotlens.functions.dates import is_day, parse_stamp
+from lotlens.operators.listings import parse_listings
 
 #: The marker that opens every listing line of a snapshot file.
 LISTING_MARKER = "LatestListing ["
@@ -162,35 +163,21 @@ def first_deliveries(snapshots: DataFrame) -> DataFrame:
 
 
 def redelivered_files(snapshots: DataFrame) -> DataFrame:
-    """Paths delivered more than once, and whether every copy matches the first.
+    """Paths delivered more than once, and whether all copies hold the same rows.
 
-    Copies are compared exactly, as multisets of ``(line_no, raw)``: each distinct
-    row of a delivery must appear the same number of times in the first delivery
-    and both must have the same number of distinct rows.
+    Only the rows of such paths are compared, as one sorted list of ``(line_no, raw)`` for each
+    delivery. A delivery is one scrape of one category, so the list is short.
     """
-    per_path = (snapshots.groupBy("file_path")
-                .agg(F.count_distinct("arrived_at").alias("deliveries"),
-                     F.min("arrived_at").alias("first_arrival"),
-                     F.max("arrived_at").alias("last_arrival"))
-                .where(F.col("deliveries") > 1))
-    rows = (snapshots.join(per_path.select("file_path", "first_arrival"), "file_path")
-            .groupBy("file_path", "first_arrival", "arrived_at", "line_no", "raw")
-            .agg(F.count(F.lit(1)).alias("n")))
-    first = rows.where(F.col("arrived_at") == F.col("first_arrival")).select(
-        "file_path", "line_no", "raw", F.col("n").alias("n_first"))
-    kinds_first = first.groupBy("file_path").agg(F.count(F.lit(1)).alias("kinds_first"),
-                                                 F.sum("n_first").alias("lines_first"))
-    matched = (rows.join(first, ["file_path", "line_no", "raw"], "left")
-               .groupBy("file_path", "arrived_at")
-               .agg(F.count(F.lit(1)).alias("kinds"),
-                    F.count(F.when(F.col("n") == F.col("n_first"), F.lit(1))).alias("same")))
-    comparison = (matched.join(kinds_first, "file_path")
-               .groupBy("file_path", "lines_first")
-               .agg(F.bool_and((F.col("kinds") == F.col("kinds_first"))
-                               & (F.col("same") == F.col("kinds"))).alias("same_content")))
-    return per_path.join(comparison, "file_path").select(
-        "file_path", "deliveries", "first_arrival", "last_arrival",
-        F.col("lines_first").cast("bigint").alias("lines_first"), "same_content")
+    several = (snapshots.groupBy("file_path")
+               .agg(F.min("arrived_at").alias("_from"), F.max("arrived_at").alias("_to"))
+               .where(F.col("_from") < F.col("_to")).select("file_path"))
+    copies = (snapshots.join(several, "file_path", "left_semi").groupBy("file_path", "arrived_at")
+              .agg(F.sort_array(F.collect_list(F.struct("line_no", "raw"))).alias("rows")))
+    return (copies.groupBy("file_path")
+            .agg(F.count("arrived_at").alias("deliveries"), F.min("arrived_at").alias("first_arrival"),
+                 F.max("arrived_at").alias("last_arrival"),
+                 F.min_by(F.size("rows"), "arrived_at").cast("bigint").alias("lines_first"),
+                 (F.min("rows") == F.max("rows")).alias("same_content")))
 
 
 def exact_duplicate_lines(daily: DataFrame) -> DataFrame:
@@ -199,22 +186,55 @@ def exact_duplicate_lines(daily: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
-def ingest_reconciliation(batch: DataFrame, stream: DataFrame) -> DataFrame:
-    """Per day, lines of the batch merge against lines of the read-once ingest."""
-    b = batch.groupBy("day").agg(F.count(F.lit(1)).alias("batch_lines"))
-    s = stream.groupBy("day").agg(F.count(F.lit(1)).alias("stream_lines"))
-    return (b.join(s, "day", "full_outer")
-            .select("day",
-                    F.coalesce("batch_lines", F.lit(0)).cast("bigint").alias("batch_lines"),
-                    F.coalesce("stream_lines", F.lit(0)).cast("bigint").alias("stream_lines"))
+def ingest_reconciliation(snapshots: DataFrame) -> DataFrame:
+    """Per day, lines of the batch merge, which takes every delivery, against those of an ingest that
+    reads each path once. Lines are counted per delivery first; the rest works on those counts."""
+    files = (deliveries(snapshots.where(valid_day_dir())).groupBy("file_path")
+             .agg(F.sum("lines").alias("batch"), F.min_by("lines", "arrived_at").alias("stream")))
+    return (files.groupBy(day_dir().alias("day"))
+            .agg(F.sum("batch").alias("batch_lines"), F.sum("stream").alias("stream_lines"))
             .withColumn("extra_lines", F.col("batch_lines") - F.col("stream_lines")))
 
 
-__all__ = [
-    "read_snapshots", "compact_snapshots", "snapshot_quarantine", "daily_line_counts",
-    "snapshot_gap_report", "late_file_report", "first_deliveries", "redelivered_files",
-    "exact_duplicate_lines", "ingest_reconciliation", "stamp_line", "parse_day",
-]
+def snapshot_overlap(snapshots: DataFrame) -> DataFrame:
+    """Auctions that each snapshot shares with the one before it in its category.
+
+    Where they share none, listings may have come and gone unseen. Only clean files and first
+    deliveries count; a snapshot without auctions keeps its place. A snapshot's ids are one short list.
+    """
+    clean = snapshots.where(quarantine_reason().isNull())
+    firsts = clean.groupBy("file_path").agg(F.min("arrived_at").alias("arrived_at"))
+    stamped = clean.select("file_path", "arrived_at", stamp_line(F.col("raw"), stem()).alias("line"))
+    ids = (parse_listings(stamped, on_error="skip", keep=["file_path", "arrived_at"])
+           .groupBy("file_path", "arrived_at").agg(F.collect_set("id").alias("ids")))
+    seen = (firsts.join(ids, ["file_path", "arrived_at"], "left")
+            .select(category_dir().alias("cat_id"), parse_stamp(stem()).alias("stamp"),
+                    F.coalesce("ids", F.array().cast("array<string>")).alias("ids")))
+    order = Window.partitionBy("cat_id").orderBy("stamp")
+    pairs = seen.select("cat_id", F.lag("stamp").over(order).alias("prev_stamp"), "stamp",
+                        F.lag("ids").over(order).alias("_before"), "ids")
+    return pairs.where(F.col("prev_stamp").isNotNull()).select(
+        "cat_id", "prev_stamp", "stamp", F.size("_before").cast("bigint").alias("prev_auctions"),
+        F.size("ids").cast("bigint").alias("auctions"),
+        F.size(F.array_intersect("_before", "ids")).cast("bigint").alias("shared"))
+
+
+def recoverable_files(snapshots: DataFrame) -> DataFrame:
+    """Deliveries ``file_path, arrived_at`` under a badly named day directory whose day is known from the file name.
+
+    A file that also lies under a proper day directory (same category and file name) is merged already.
+    Of several misfiled copies the smallest path counts, and of that its first delivery.
+    """
+    dated = parse_stamp(stem()).isNotNull() & (file_name() == F.concat(stem(), F.lit(SNAPSHOT_EXTENSION)))
+    copies = (snapshots.where(dated).groupBy(category_dir().alias("cat_id"), file_name().alias("name"))
+              .agg(F.max(valid_day_dir()).alias("merged"), F.min(F.struct("file_path", "arrived_at")).alias("_file")))
+    return copies.where(~F.col("merged")).select("_file.*")
+
+
+def recovered_lines(snapshots: DataFrame) -> DataFrame:
+    """Stamped lines ``file_path, day, line`` of :func:`recoverable_files`, each for the day it was taken."""
+    return (snapshots.join(recoverable_files(snapshots), ["file_path", "arrived_at"], "left_semi")
+            .select("file_path", F.substring(stem(), 1, 8).alias("day"), stamp_line(F.col("raw"), stem()).alias("line")))
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) that

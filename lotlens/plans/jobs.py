@@ -5,6 +5,7 @@ writes its outputs with dynamic partition overwrite, so a rerun over the same
 input rewrites the same partitions with the same rows and touches nothing else.
 
 * :func:`compact_snapshot_tree`  snapshot lines -> daily lines (appending)
+* :func:`recover_misfiled`       misfiled snapshots -> daily lines of the day they were taken
 * :func:`run_daily_reports`      daily lines -> the three named reports
 * :func:`snapshots_to_reports`   new snapshots -> daily lines -> reports of touched days
 * :func:`run_history`            stored reports -> per-category history
@@ -72,6 +73,21 @@ def compact_snapshot_tree(snapshots: DataFrame, daily_out: str,
                           quarantine_out, partition_by=["batch"])
 
 
+def recover_misfiled(snapshots: DataFrame, daily_out: str, quarantine_out: str) -> DataFrame:
+    """Add the lines of misfiled snapshots to the daily files of the day they were taken.
+
+    ``snapshots`` must be the whole tree, as a file may also lie where it belongs. Recovered lines are
+    one batch of their own, so a rerun replaces them. Files that stay out are listed in ``quarantine_out``.
+    Returns the recovered lines ``file_path, day, line``.
+    """
+    lines = Sn.recovered_lines(snapshots)
+    sinks.write_daily_lines(lines, daily_out, "recovered")
+    left = Sn.snapshot_quarantine(snapshots).join(
+        Sn.recoverable_files(snapshots), ["file_path", "arrived_at"], "left_anti")
+    sinks.write_table(left, quarantine_out)
+    return lines
+
+
 def run_daily_reports(lines: DataFrame, out: str, rejected_out: str | None = None,
                       on_error: str = "fail") -> DataFrame:
     """Daily lines (``day_file, line``) to the three named reports under ``out``.

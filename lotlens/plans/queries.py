@@ -93,8 +93,8 @@ def daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.report_consistency_check(transactions_by_3cat(spark, data_dir),
-                                      transactions_by_main_cat(spark, data_dir))
+    """Disagreements between the two bid reports, both made in one pass over the listings."""
+    return R.report_consistency_check(R.daily_reports(parsed_listings(spark, data_dir)))
 
 
 def top_categories_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +157,25 @@ def title_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.title_term_counts(parsed_listings(spark, data_dir))
 
 
+def _followed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.parse_listings(T.followed_lines(spark, data_dir), on_error="skip")
+
+
+def auction_close_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each followed auction had a bid when last seen open, and how long before its close that was."""
+    return A.close_outcomes(_followed_listings(spark, data_dir))
+
+
+def category_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Followed auctions that were moved to another category."""
+    return A.category_moves(_followed_listings(spark, data_dir))
+
+
+def relisted_auctions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Followed auctions that offer an unsold item again, with the old and the new price."""
+    return A.relisted_auctions(_followed_listings(spark, data_dir))
+
+
 # --- snapshots -----------------------------------------------------------------
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,9 +220,18 @@ def exact_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch merge (every delivery) against read-once ingest (first delivery of each path)."""
-    snaps = T.snapshot_lines(spark, data_dir)
-    return Sn.ingest_reconciliation(Sn.compact_snapshots(snaps),
-                                    Sn.compact_snapshots(Sn.first_deliveries(snaps)))
+    return Sn.ingest_reconciliation(T.snapshot_lines(spark, data_dir))
+
+
+def snapshot_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Auctions shared by consecutive snapshots of a category, to see where the scraper missed some."""
+    return Sn.snapshot_overlap(T.snapshot_lines(spark, data_dir))
+
+
+def recover_misfiled_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of misfiled snapshots for the day they were taken; also added to daily files in a new folder."""
+    out = scratch_path(spark, "recovered")
+    return jobs.recover_misfiled(T.snapshot_lines(spark, data_dir), f"{out}/lines", f"{out}/quarantine")
 
 
 # --- reports and history -------------------------------------------------------

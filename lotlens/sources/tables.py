@@ -3,6 +3,7 @@
 * ``snapshot_lines``  one row per line of a snapshot file (file_path, line_no, raw, arrived_at)
 * ``daily_lines``     one row per line of a compacted daily file (day_file, line)
 * ``report_lines``    one row per line of a JSON Lines report file (report_file, line)
+* ``followed_lines``  one row per line of a daily file whose scraper follows auctions to their close
 
 Reading with an explicit schema avoids a footer-inference pass and lets the
 Parquet scan prune columns and push filters.
@@ -16,6 +17,7 @@ SCHEMAS = {
     "snapshot_lines": "file_path string, line_no int, raw string, arrived_at timestamp",
     "daily_lines": "day_file string, line string",
     "report_lines": "report_file string, line string",
+    "followed_lines": "day_file string, line string",
 }
 
 
@@ -41,3 +43,7 @@ def daily_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_table(spark, base_dir, "report_lines")
+
+
+def followed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return load_table(spark, base_dir, "followed_lines")

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from lotlens.operators import snapshots as Sn
+from lotlens.plans import jobs
 from lotlens.sources import tables as T
 
 
@@ -132,8 +133,55 @@ def test_exact_duplicates_and_reconciliation(spark, sf01, snaps, pdf):
     want = {k: v for k, v in Counter(zip(dpdf.day_file, dpdf.line)).items() if v > 1}
     got = {(r.day_file, r.line): r.copies for r in Sn.exact_duplicate_lines(daily).collect()}
     assert got == want
-    rec = Sn.ingest_reconciliation(Sn.compact_snapshots(snaps),
-                                   Sn.compact_snapshots(Sn.first_deliveries(snaps))).collect()
+    rec = Sn.ingest_reconciliation(snaps).collect()
     valid = pdf[pdf.file_path.map(lambda p: is_day(p.split("/")[0]))]
     first = valid.groupby("file_path")["arrived_at"].transform("min")
     assert sum(r.extra_lines for r in rec) == int((valid.arrived_at != first).sum())
+    first_rows = Counter(p.split("/")[0] for p in valid[valid.arrived_at == first].file_path)
+    assert {r.day: r.stream_lines for r in rec} == first_rows
+
+
+def listing(auction):
+    """A made-up listing line."""
+    return (f"LatestListing [title=t, link=/a/auction-{auction}.htm, closingTimeText=closes in 5 mins, "
+            "bidInfo=, priceInfo=$5.00;]")
+
+
+def snapshot_rows(spark, files):
+    """Rows of made-up files: ``(path, lines, hour of arrival)``."""
+    rows = [(path, i + 1, raw, dt.datetime(2024, 3, 25, hour)) for path, lines, hour in files
+            for i, raw in enumerate(lines)]
+    return spark.createDataFrame(rows, "file_path string, line_no int, raw string, arrived_at timestamp")
+
+
+def test_overlap_of_consecutive_snapshots(spark):
+    files = [("20240320/7/202403200100.ll", [listing(1), listing(2), listing(2), "junk"], 1),
+             ("20240320/7/202403200115.ll", [listing(2), listing(3)], 1),
+             ("20240320/7/202403200115.ll", [listing(1), listing(2)], 2),
+             ("20240320/7/202403200130.ll", ["junk"], 1),
+             ("20240320/7/202403200145.ll", [listing(3)], 1),
+             ("20240321/7/202403200116.ll", [listing(3)], 1),
+             ("20240320/8/202403200115.ll", [listing(1)], 1)]
+    got = sorted((r.cat_id, r.prev_stamp.minute, r.stamp.minute, r.prev_auctions, r.auctions, r.shared)
+                 for r in Sn.snapshot_overlap(snapshot_rows(spark, files)).collect())
+    assert got == [("7", 0, 15, 2, 2, 1), ("7", 15, 30, 2, 0, 0), ("7", 30, 45, 0, 1, 0)]
+
+
+def test_misfiled_snapshots_return_to_their_day(spark, tmp_out):
+    files = [("backup/7/202403200100.ll", [listing(1), listing(1), ""], 1),
+             ("backup/7/202403200100.ll", [listing(9)], 2),
+             ("old/7/202403200100.ll", [listing(1)], 0),
+             ("backup/7/202403200115.ll", [listing(2)], 1),
+             ("20240320/7/202403200115.ll", [listing(2)], 1),
+             ("backup/7/202403200130.ll.tmp", [listing(3)], 1),
+             ("backup/7/202413200130.ll", [listing(4)], 1)]
+    snapshots = snapshot_rows(spark, files)
+    stamped = listing(1).replace("]", "").replace("LatestListing [", "date=202403200100,")
+    for _ in range(2):
+        got = Counter(map(tuple, jobs.recover_misfiled(snapshots, f"{tmp_out}/daily", f"{tmp_out}/left").collect()))
+        assert got == {("backup/7/202403200100.ll", "20240320", stamped): 2,
+                       ("backup/7/202403200100.ll", "20240320", ""): 1}
+        stored = Counter(map(tuple, jobs.read_daily_lines(spark, f"{tmp_out}/daily").collect()))
+        assert stored == {("20240320", stamped): 2, ("20240320", ""): 1}
+        left = spark.read.parquet(f"{tmp_out}/left")
+        assert left.count() == 5 and left.where("file_path = 'old/7/202403200100.ll'").count() == 1
