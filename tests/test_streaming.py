@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotlens.operators import listings as L
 from lotlens.operators import snapshots as Sn
+from lotlens.sources.snapshot_files import read_snapshot_tree, snapshot_tree_stream
 from lotlens.streaming import ingest as I
 from lotlens.streaming import results as Res
 
@@ -95,6 +96,53 @@ def test_replayed_batch_changes_nothing(spark, tmp_out):
     assert sorted(map(tuple, Res.transactions_by_main_cat(spark, state).collect())) == first
 
 
+def test_latest_sighting_survives_late_files_and_replays(spark, tmp_out):
+    state = f"{tmp_out}/state"
+    early = [("20240320/1/202403200100.ll", 1, line(1, price="$1.00"), t(20, 1)),
+             ("20240320/1/202403200100.ll", 2, line(2, price="$1.00"), t(20, 1))]
+    newest = [("20240320/1/202403200300.ll", 1, line(1, price="$3.00"), t(20, 3))]
+    late = [("20240320/1/202403200200.ll", 1, line(1, price="$2.00"), t(20, 4)),
+            ("20240320/1/202403200200.ll", 2, line(2, price="$2.00"), t(20, 4))]
+
+    def latest():
+        rows = Res.latest_auction_state(spark, state).collect()
+        assert len(rows) == len({r.id for r in rows})
+        return {r.id: (float(r.priceInfo), r.sightings) for r in rows}
+
+    for batch_id, rows, want in [(0, early, {"1": (1, 1), "2": (1, 1)}), (1, newest, {"1": (3, 2), "2": (1, 1)}),
+                                 (2, late, {"1": (3, 3), "2": (2, 2)})]:
+        for _ in range(2):
+            I.process_batch(spark.createDataFrame(rows, SCHEMA), batch_id, state, results=(I.LATEST,))
+            assert latest() == want
+
+
+def test_text_tree_is_followed_across_restarts(spark, tmp_out):
+    root, state, ckpt = (f"{tmp_out}/snapshots", f"{tmp_out}/state", f"{tmp_out}/ckpt")
+
+    def put(path, text):
+        os.makedirs(os.path.dirname(f"{root}/{path}"), exist_ok=True)
+        with open(f"{root}/{path}", "w", encoding="utf-8", newline="") as out:
+            out.write(text)
+
+    def follow():
+        q = I.start_ingest(snapshot_tree_stream(spark, root, 1), state, ckpt, results=())
+        q.awaitTermination()
+        assert q.exception() is None
+
+    put("20240321/1/202403210100.ll", f"{line(1)}\n\n\n")
+    put("backup/1/202403210100.ll", f"{line(2)}\n")
+    follow()
+    put("20240320/1/202403200100.ll.tmp", f"{line(3)}\r\njunk\r{line(4).replace(' [', ' ][')}\n")
+    follow()
+    follow()
+    assert sorted(map(tuple, Res.merged_files(spark, state).collect())) == [
+        ("20240320/1/202403200100.ll.tmp", "20240320", 3, 2), ("20240321/1/202403210100.ll", "20240321", 3, 1)]
+    want = Sn.compact_snapshots(read_snapshot_tree(spark, root)).collect()
+    assert len(want) == 6
+    assert sorted(map(tuple, Res.ingested_lines(spark, state).collect())) == sorted(map(tuple, want))
+    assert [r.file_path for r in Res.quarantined_files(spark, state).collect()] == ["backup/1/202403210100.ll"]
+
+
 def test_streaming_parse_matches_batch(spark):
     rows = spark.createDataFrame([r for d in DELIVERIES for r in d], SCHEMA)
     stamped = Sn.compact_snapshots(Sn.first_deliveries(rows))
