@@ -8,6 +8,7 @@ input rewrites the same partitions with the same rows and touches nothing else.
 * :func:`recover_misfiled`       misfiled snapshots -> daily lines of the day they were taken
 * :func:`run_daily_reports`      daily lines -> the three named reports
 * :func:`snapshots_to_reports`   new snapshots -> daily lines -> reports of touched days
+* :func:`nightly_refresh`        all of the above for new snapshots, plus trees and the stored history
 * :func:`run_history`            stored reports -> per-category history
 * :func:`upsert_history`         new report files -> merged history table
 * :func:`run_conversion`         stored reports -> one named document per day
@@ -123,6 +124,27 @@ def snapshots_to_reports(snapshots: DataFrame, daily_dir: str, reports_out: str,
                              on_error="skip")
 
 
+def nightly_refresh(snapshots: DataFrame, daily_dir: str, reports_dir: str, history_dir: str,
+                    documents_out: str, quarantine_out: str) -> DataFrame:
+    """The whole nightly run: new snapshots to daily files, reports, category trees and the long history.
+
+    Only daily files that received lines are parsed again. The stored reports, which are small, are then
+    added up per day, as a listing counts under its own date whichever file holds it. Each of their
+    days replaces that day in the history and gets one tree document; other stored days stay. Returns the history.
+    """
+    spark = snapshots.sparkSession
+    snapshots_to_reports(snapshots, daily_dir, reports_dir, quarantine_out)
+
+    def per_day(report: str) -> DataFrame:
+        stored = Rp.read_report_files(spark, f"{reports_dir}/{report}", report=report)
+        return Hi.category_history(stored, report).where(F.col("dayDate").isNotNull())
+
+    sinks.write_documents(category_trees(per_day("transactionsBy3Cat")), documents_out)
+    sinks.write_table(per_day(Hi.TX_BY_MAIN_CAT), history_dir, partition_by=["dayDate"])
+    return (spark.read.schema("cat string, amount bigint, value double, dayDate string").parquet(history_dir)
+            .select(*Hi.HISTORY_COLUMNS))
+
+
 def run_history(spark: SparkSession, report_paths: str | list[str], out: str,
                 days: int | None = None) -> DataFrame:
     """Stored ``transactionsByMainCat`` reports to per-category history lists."""

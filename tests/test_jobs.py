@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from lotlens.operators import listings as L
 from lotlens.operators import snapshots as Sn
 from lotlens.plans import jobs
 from lotlens.sources import reports as Rp
@@ -138,3 +139,37 @@ def test_read_flat_daily_files(spark, tmp_out):
     got = sorted(map(tuple, jobs.read_daily_lines(spark, flat).collect()))
     assert got == [("20240301", ""), ("20240301", " b\t"), ("20240301", "a"), ("20240302", "c")]
     assert jobs.read_daily_lines(spark, os.path.join(tmp_out, "none")).count() == 0
+
+
+def test_nightly_refresh_replaces_rebuilt_days_only(spark, tmp_out):
+    daily, reports, history, documents, quarantine = (
+        os.path.join(tmp_out, d) for d in ("daily", "reports", "history", "documents", "quarantine"))
+    stored = spark.createDataFrame([("old", "20240229", 1, 1.0), ("gone", "20240301", 2, 2.0)],
+                                   "cat string, dayDate string, amount bigint, value double")
+    stored.write.partitionBy("dayDate").parquet(history)
+
+    def night(name):
+        snapshots = read_snapshot_tree(spark, os.path.join(tmp_out, name))
+        rows = jobs.nightly_refresh(snapshots, daily, reports, history, documents, quarantine).collect()
+        return sorted((r.dayDate, r.cat, r.amount, r.value) for r in rows)
+
+    make_tree(os.path.join(tmp_out, "first"), {"20240301/1/202403010900.ll": [LINE1, LINE1, LINE2, "junk"]})
+    want = [("20240229", "old", 1, 1.0), ("20240301", "a", 2, 8.0)]
+    assert night("first") == want
+    assert night("first") == want
+    # taken on the first, filed under the second
+    make_tree(os.path.join(tmp_out, "second"), {"20240302/1/202403012359.ll": [LINE1], "x/1/202403020900.ll": [LINE1]})
+    assert night("second") == [("20240229", "old", 1, 1.0), ("20240301", "a", 3, 12.0)]
+    trees = {r.name: json.loads(r.value) for r in spark.read.text(documents).select(
+        F.col("name").cast("string"), "value").collect()}
+    assert list(trees) == ["20240301"]
+    assert trees["20240301"]["children"][0]["children"][0] == {"name": "b", "children": [], "value": 12, "amount": 3}
+
+
+def test_views_answer_sql(spark):
+    """Counts by category and bids, asked in SQL."""
+    lines = spark.createDataFrame([(LINE1.replace("LatestListing [", "date=202403010900,"),),
+                                   (LINE2.replace("LatestListing [", "date=202403010900,"),)], "line string")
+    jobs.register_views(L.parse_listings(lines))
+    assert [tuple(r) for r in spark.sql("SELECT cat, count(*) FROM listingByCat GROUP BY cat").collect()] == [("a", 2)]
+    assert [float(r[0]) for r in spark.sql("SELECT sum(priceInfo) FROM transaction").collect()] == [4.0]
