@@ -1,6 +1,6 @@
 """Scores texts by context-tree weighting over the bytes of the corpus.
 
-Each byte is eight binary decisions. For every decision and every context of zero to four preceding
+Each byte is eight binary decisions. For every decision and every context of zero to six preceding
 bytes, a Krichevsky-Trofimov estimate is made from the training texts. The estimates of all depths are mixed
 by how well each explains the training texts, as weighted over all context trees at once. A context
 that no training text has passes on the mix of the shorter ones.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lotlens.llm.tables import settle
 from lotlens.llm.text_arrays import LOWER, column_bytes, pieces, row_of, span_hashes, word_bounds
 
-DEPTH = 4
+DEPTH = 6
 #: Bytes of text in a block, about.
 BLOCK = 16 << 20
 #: Words are known by 63 bits of a hash, as negative keys; this one is the end of a text.

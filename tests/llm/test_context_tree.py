@@ -1,6 +1,7 @@
 """Text scores against a plain context-tree recursion and plain word counts."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -75,6 +76,15 @@ def test_matches_plain_recursion(spark, piece, block_bytes):
         assert r.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in tokens[i]))
 
 
+def test_held_out_texts_beat_word_counts(spark):
+    """Made-up words whose last letter repeats the first, five letters back."""
+    rng = random.Random(4)
+    texts = [(i, " ".join(f"{c}tion{c} of" for c in rng.choices("abcdefghjklmpqrs", k=60))) for i in range(80)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    held = C.score_texts(docs, F.col("doc_id") % 4 == 0).where("held_out").collect()
+    assert len(held) == 20 and all(r.score > r.base_score for r in held)
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(None, None, 1), (1, "a b", 2), (1, "a b", 2)], "doc_id long, text string, score int")
     got = C.score_texts(docs, F.lit(True)).collect()
