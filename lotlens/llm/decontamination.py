@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lotlens.llm.text_arrays import NOT_LETTER, column_bytes
 
 Q = 8
-#: Letters (in bytes) of an item that are compared at a time; longer items are cut, overlapping by half.
+#: Letters (in bytes) of an item that are compared at a time; longer items are cut.
 WINDOW = 400
 #: An item with fewer letters is no evidence of a leak and takes no part.
 SHORTEST = 32
@@ -69,6 +69,19 @@ def _slot(grams: np.ndarray) -> np.ndarray:
     return grams * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(42)
 
 
+def _windows(letters: bytes) -> list[bytes]:
+    """An item whole, or cut so that any ``WINDOW`` letters of it hold a whole window.
+
+    The last half window and what the even cuts leave over at the end are windows too.
+    """
+    size, half = len(letters), WINDOW // 2
+    if size <= WINDOW:
+        return [letters]
+    spans = {(at, at + half) for at in range(0, size - half + 1, half)}
+    spans |= {(size - half, size), ((size - half - 1) // half * half, size)}
+    return [letters[begin:end] for begin, end in sorted(spans)]
+
+
 def index(items: list[tuple[int, str | None]], edit_rate: float = 0.1) -> Passages:
     """Index items ``(number, text)``; ``edit_rate`` is the share of letters that may be edited."""
     windows, owners = [], []
@@ -76,8 +89,8 @@ def index(items: list[tuple[int, str | None]], edit_rate: float = 0.1) -> Passag
         letters = _letters(text)
         if len(letters) < SHORTEST:
             continue
-        for at in range(0, max(1, len(letters) - WINDOW // 2), WINDOW // 2) if len(letters) > WINDOW else [0]:
-            windows.append(letters[at:at + WINDOW])
+        for window in _windows(letters):
+            windows.append(window)
             owners.append(item)
     lengths = np.array([len(w) for w in windows], dtype=np.int64)
     budgets = np.minimum((lengths * edit_rate).astype(np.int64), (lengths + 1) // Q - 2)
