@@ -2,7 +2,8 @@
 
 Links between pages give a graph of hosts. Trust starts at hosts with pages that the rules allow and
 follows links; distrust starts at hosts with blocked pages and runs against them, as who links to bad hosts
-is suspect. Both are personalised PageRank, computed in Spark over host edges, and each host is judged
+is suspect. Hosts that are only linked to take part as well, known by the addresses that links give.
+Both are personalised PageRank, computed in Spark over host edges, and each host is judged
 by the balance of the two.
 """
 
@@ -17,8 +18,8 @@ from lotlens.llm.tables import settle
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"),
          ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: An absolute link in a page's HTML, and the host it leads to.
-LINK = r"""(?i)\bhref\s{0,9}=\s{0,9}["']?(?:https?:)?//([^/?#"'\s<>]{1,255})"""
+#: An absolute link in a page's HTML, with the host and the path it leads to.
+LINK = r"""(?i)\bhref\s{0,9}=\s{0,9}["']?(?:https?:)?//([^/?#"'\s<>]{1,255})([^?#"'\s<>]*+)"""
 
 
 def host_and_path(url: str) -> tuple[Column, Column]:
@@ -77,26 +78,43 @@ def propagate(hosts: DataFrame, links: DataFrame, damping: float = 0.85, steps:
                                      F.sum(F.when(F.col("kind") == "distrust", F.col("mass"))).alias("distrust"))
 
 
+def _linked_hosts(rows: DataFrame, rules) -> DataFrame:
+    """``host, pages, allowed, blocked`` of all link targets, counted over the distinct addresses linked to."""
+    def found(group: int) -> Column:
+        return F.regexp_extract_all("html", F.lit(LINK), F.lit(group))
+
+    addresses = F.array_distinct(F.zip_with(found(1), found(2), lambda host, path: F.struct(
+        F.translate(host, UPPER, LOWER).alias("host"), path.alias("path"))))
+    verdict = rule_for(rules, F.col("host"), F.col("path"))["verdict"]
+    return rows.select(F.inline(addresses)).distinct().withColumn("verdict", verdict) \
+        .groupBy("host").agg(*_counts(F.col("verdict")))
+
+
+def _counts(verdict: Column) -> list[Column]:
+    return [F.count("*").alias("pages"), F.count_if(verdict == "allow").alias("allowed"),
+            F.count_if(verdict == "block").alias("blocked")]
+
+
 def judge(pages: DataFrame, rules=RULES, limit: float = 0.5, id_col: str = "page_id", url_col: str = "url",
           html_col: str = "html") -> DataFrame:
     """``id, host, path, rule, verdict, trust, distrust`` for each page.
 
     The longest rule that fits decides. Else a page is blocked if its host's distrust exceeds its trust by
-    ``limit`` for each of the host's pages. Addresses that are null or have no ``://`` have an empty host,
+    ``limit`` for each of the host's pages. The rules also judge links to hosts without pages here, which so
+    pass on trust and distrust. Addresses that are null or have no ``://`` have an empty host,
     which no rule fits and no link reaches; such pages are allowed.
     """
     host, path = host_and_path("url")
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html")) \
         .select("id", "html", host.alias("host"), path.alias("path")) \
         .withColumn("found", rule_for(rules, F.col("host"), F.col("path")))
-    hosts = rows.where("host <> ''").groupBy("host").agg(
-        F.count("*").alias("pages"), F.count_if(F.col("found.verdict") == "allow").alias("allowed"),
-        F.count_if(F.col("found.verdict") == "block").alias("blocked"))
+    own = rows.where("host <> ''").groupBy("host").agg(*_counts(F.col("found.verdict")))
+    others = _linked_hosts(rows.where("host <> ''"), rules).join(own.select("host"), "host", "left_anti")
     targets = F.array_distinct(F.transform(F.regexp_extract_all("html", F.lit(LINK), F.lit(1)),
                                            lambda h: F.translate(h, UPPER, LOWER)))
     links = rows.where("host <> ''").select(F.col("host").alias("source"), F.explode(targets).alias("target")) \
         .groupBy("source", "target").agg(F.count("*").alias("pages"))
-    hosts = settle(hosts)
+    hosts = settle(own.union(others))
     judged = propagate(hosts, links).join(hosts.select("host", "pages"), "host") \
         .select("host", "trust", "distrust",
                 (F.col("distrust") - F.col("trust") >= limit * F.col("pages")).alias("bad"))
