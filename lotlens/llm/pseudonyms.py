@@ -3,6 +3,7 @@
 Card numbers, phone numbers, national ids, network addresses, dates, the names in mail
 addresses and long hexadecimal secrets are replaced by others of the same format. Numbers
 are taken only if they are valid (a card's check digit, an address's range, a real date).
+Cards are looked for first, by their check digit, so that numbers next to them don't hide them.
 A keyed Feistel network permutes each format onto itself, so equal values get equal
 pseudonyms in every document, however they are spaced, and different values stay apart.
 """
@@ -14,20 +15,36 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotlens.llm.tables import free_name
+
 ROUNDS = 8
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _ALONE, _ENDS = r"(?<![A-Za-z0-9])", r"(?![A-Za-z0-9])"
+#: Marks that :func:`_mark_cards` puts before a card in one of the usual groupings, or in any other.
+_USUAL, _OTHER = "\x00", "\x01"
+_GROUPED = r"(?:\d{13,19}|\d{4}(?:[ -]\x00?\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})" + _ENDS
+_ANY_GROUPS = r"\d(?:[ -]?\d){12,18}" + _ENDS
+#: Where a card may start: its usual grouping is group 1. Group 2 is all digits there, if no others are near.
+CARD = (r"(?<![A-Za-z0-9+])(?=\d(?:[ -]?\d){12})(?![A-Za-z0-9._%+-]*+@)(?=(" + _GROUPED + r")?+)"
+        r"(?=((?<!\d[ -])" + _ANY_GROUPS + r"(?![ -]\d))?+)")
+_NATIONAL_ID = r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}" + _ENDS
+_LOCAL_PHONE = r"(?:\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})" + _ENDS
+#: Values that may follow a phone number and are no part of it.
+_NEXT = (r"[ .-](?:\d{4}[-/]\d\d[-/]\d\d|\d\d/\d\d/\d{4}|[0-3]\d\.[01]\d\.[12]\d{3}|"
+         + _OCTET + r"(?:\." + _OCTET + r"){3}|" + _NATIONAL_ID + "|" + _LOCAL_PHONE + ")")
 #: One pattern for each kind. A value is of the first kind that fits.
 PATTERNS = {
     "mail": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,9}\.[A-Za-z]{2,24}",
     "secret": _ALONE + r"(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})" + _ENDS,
     "address": _ALONE + r"(?<!\d\.)" + _OCTET + r"(?:\." + _OCTET + r"){3}" + _ENDS + r"(?!\.\d)",
     "date": _ALONE + r"(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})" + _ENDS,
-    "phone": r"(?<![A-Za-z0-9+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
-             r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})" + _ENDS,
-    "card": _ALONE + r"\d(?:[ -]?\d){12,18}" + _ENDS,
-    "national id": _ALONE + r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}" + _ENDS,
+    # country code 1 has ten digits after it, others at most 15 with the code
+    "phone": r"(?<![A-Za-z0-9+])(?:\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}" + _ENDS +
+             r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:(?!" + _NEXT + r")[ .-]?\d{2,4}){1,4}" + _ENDS +
+             r"(?<=\+" + r"[ .()-]{0,2}\d" * 8 + r"(?:[ .()-]{0,2}\d)?" * 7 + ")|" + _LOCAL_PHONE + ")",
+    "card": f"(?:{_USUAL}{_GROUPED}|{_OTHER}{_ANY_GROUPS})",
+    "national id": _ALONE + _NATIONAL_ID,
 }
 #: Each starts a run of letters and digits, with a digit or @ soon after; that is checked first.
 ANY = r"(?<![A-Za-z0-9])(?=\S{0,64}?[0-9@])(?:" + "|".join(PATTERNS.values()) + ")"
@@ -107,7 +124,25 @@ def _refill(value: Column, digits: Column) -> Column:
     ).otherwise(c)), ""))
 
 
+def _valid_card(value: Column) -> Column:
+    digits = _digits(value)
+    return (F.length(digits) >= 13) & F.call_function("luhn_check", digits)
+
+
+def _mark_cards(text: Column) -> Column:
+    """``text`` with a mark before each valid card number."""
+    # the blank keeps a card at the very beginning apart from what is before it
+    padded = F.concat(F.lit(" "), text)
+    usual, other = (F.regexp_extract_all(padded, F.lit(CARD), F.lit(group)) for group in (1, 2))
+    marks = F.zip_with(usual, other, lambda card, digits: F.when(_valid_card(card), _USUAL).when(
+        _valid_card(digits) & ~digits.rlike("[ -]" + _GROUPED), _OTHER).otherwise(""))
+    parts = F.zip_with(F.concat(F.array(F.lit("")), marks), F.split(padded, CARD, -1),
+                       lambda mark, part: F.concat(mark, part))
+    return F.when(text.rlike(CARD), F.substring(F.array_join(parts, ""), F.lit(2), F.length(text) * 2 + 1)).otherwise(text)
+
+
 def _card(value: Column, key: str) -> Column:
+    """The marks before a valid number go."""
     digits = _digits(value)
 
     def completed(body: Column) -> Column:
@@ -115,7 +150,7 @@ def _card(value: Column, key: str) -> Column:
         return F.filter(numbers, lambda number: F.call_function("luhn_check", number))[0]
 
     changed = _once(permute_text(F.substring(digits, F.lit(1), F.length(digits) - 1), key), completed)
-    return F.when(F.call_function("luhn_check", digits), _refill(value, changed)).otherwise(value)
+    return F.when(_valid_card(value), _refill(F.translate(value, _USUAL + _OTHER, ""), changed)).otherwise(value)
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -168,15 +203,17 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     ``key`` is the secret that the pseudonyms depend on. ``count_col`` names a column to add
     with the number of values replaced. Null texts stay null, with a count of zero.
     """
-    text = F.col(text_col)
+    marked = free_name(docs, "marked")
+    docs = docs.withColumn(marked, _mark_cards(F.col(text_col)))
+    text = F.col(marked)
     found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
     changed = F.transform(found, lambda value: pseudonym(value, key))
     joined = F.array_join(F.flatten(F.zip_with(
         F.split(text, ANY, -1), changed, lambda kept, new: F.array(kept, F.coalesce(new, F.lit(""))))), "")
     has_some = text.rlike("[0-9@]") & text.rlike(ANY)
-    columns = {text_col: F.when(has_some, joined).otherwise(text)}
+    columns = {text_col: F.when(has_some, joined).otherwise(F.col(text_col))}
     if count_col:
         differ = F.size(F.filter(F.arrays_zip(found.alias("old"), changed.alias("new")),
                                  lambda pair: pair["old"] != pair["new"]))
         columns[count_col] = F.when(has_some, differ).otherwise(0)
-    return docs.withColumns(columns)
+    return docs.withColumns(columns).drop(marked)

@@ -44,6 +44,18 @@ def test_spellings_of_a_number_stay_linked(spark):
     assert all(int(octet) < 256 for octet in texts[6].split("."))
 
 
+def test_numbers_next_to_each_other_are_told_apart(spark):
+    card, phone = "4111 1111 1111 1111", "+1 (555) 555-5657"
+    texts = [card, card.replace(" ", ""), phone, "4111111111111111 12/27", f"{card} 123", "2 4111111111111111",
+             f"{phone} {card}", f"2027 {card} {card}", f"{card} 123-45-6789", "+49 30 1234567 2024-05-01", "3056 930902 5904"]
+    (spaced, solid, other, *got), counts = changed(spark, texts)
+    assert spaced != card and other != phone and solid == spaced.replace(" ", "")
+    assert got[:5] == [f"{solid} 12/27", f"{spaced} 123", f"2 {solid}", f"{other} {spaced}", f"2027 {spaced} {spaced}"]
+    assert got[5].startswith(f"{spaced} ") and "123-45-6789" not in got[5] and "2024-05-01" not in got[6]
+    assert got[7] != texts[-1] and luhn(got[7])
+    assert counts == [1, 1, 1, 1, 1, 1, 2, 2, 2, 2, 1]
+
+
 def test_invalid_and_harmless_values_stay(spark):
     texts = ["4111111111111112", "2024-02-30", "999.1.1.1", "License 2.0, CC BY-NC 4.0.", "1234", "a@b", "x" * 500,
              None, "", "1.2.3.4.5"]
