@@ -49,8 +49,9 @@ PATTERNS = {
 #: Each starts a run of letters and digits, with a digit or @ soon after; that is checked first.
 ANY = r"(?<![A-Za-z0-9])(?=\S{0,64}?[0-9@])(?:" + "|".join(PATTERNS.values()) + ")"
 
+#: With slashes the day comes first, unless only the other order can be read.
 DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"^\d{4}/": "yyyy/MM/dd", r"^\d\d\.": "dd.MM.yyyy",
-                r"^\d\d/": "dd/MM/yyyy"}
+                r"^\d\d/(?:0\d|1[0-2])/": "dd/MM/yyyy", r"^\d\d/(?:1[3-9]|[23]\d)/": "MM/dd/yyyy"}
 #: Dates are permuted among the 261 x 280 days from this one on, until 2100-01-31.
 FIRST_DAY, DAYS = "1900-01-01", (261, 280)
 
@@ -169,10 +170,19 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
+    """Dates with the month first are permuted again until they, too, can be read in that order only."""
+    def permuted(day: Column) -> Column:
+        return permute_number(day, key, DAYS)
+
+    def date_of(day: Column) -> Column:
+        return F.date_add(F.lit(FIRST_DAY).cast("date"), day.cast("int"))
+
     result = value
     for start, fmt in DATE_FORMATS.items():
         day = F.datediff(F.call_function("try_to_date", value, F.lit(fmt)), F.lit(FIRST_DAY).cast("date"))
-        changed = F.date_add(F.lit(FIRST_DAY).cast("date"), permute_number(day, key, DAYS).cast("int"))
+        changed = date_of(permuted(day) if fmt != "MM/dd/yyyy" else F.aggregate(
+            F.sequence(F.lit(1), F.lit(99)), permuted(day),
+            lambda n, _: F.when(F.dayofmonth(date_of(n)) > 12, n).otherwise(permuted(n))))
         result = F.when(value.rlike(start), F.when(
             day.between(0, DAYS[0] * DAYS[1] - 1), F.date_format(changed, fmt)).otherwise(value)).otherwise(result)
     return result

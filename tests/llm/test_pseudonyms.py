@@ -56,6 +56,14 @@ def test_numbers_next_to_each_other_are_told_apart(spark):
     assert counts == [1, 1, 1, 1, 1, 1, 2, 2, 2, 2, 1]
 
 
+def test_dates_with_the_month_first(spark):
+    texts = [f"{month:02}/{day}/1990" for month in range(1, 13) for day in range(13, 29)]
+    got, counts = changed(spark, texts)
+    assert counts == [1] * len(texts) and len(set(got)) == len(texts)
+    assert all(re.fullmatch(r"(0[1-9]|1[0-2])/(1[3-9]|2\d|3[01])/\d{4}", text) for text in got)
+    assert changed(spark, ["02/30/1990", "13/13/1990"])[1] == [0, 0]
+
+
 def test_invalid_and_harmless_values_stay(spark):
     texts = ["4111111111111112", "2024-02-30", "999.1.1.1", "License 2.0, CC BY-NC 4.0.", "1234", "a@b", "x" * 500,
              None, "", "1.2.3.4.5"]
