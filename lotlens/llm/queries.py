@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.llm import (context_tree, decontamination, language, mixing, neighbours, pseudonyms, quality,
-                         simhash, toxicity, url_trust)
+                         repeated_passages, simhash, toxicity, url_trust)
 from lotlens.llm.tables import read
 
 
@@ -86,3 +86,12 @@ def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth: ``query_id, rank, vec_id, score``."""
     return neighbours.nearest(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of each document without passages of 20 words that stood earlier.
+
+    ``doc_id, n_words, n_removed, kept_sha256``, the last the digest of the kept words.
+    """
+    kept = repeated_passages.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
