@@ -5,7 +5,8 @@ others would grow with the square of the corpus, so passages meet in shards of b
 
 * Every window of ``min_words`` words has an anchor, its group of five words with the smallest hash. Equal windows
   have equal anchors. Neighbouring windows around one anchor are a passage, a little longer than a window.
-* Equal passages are looked at once; all but the first are repeats as a whole.
+* Equal passages are looked at once; all but the first are repeats as a whole. A passage that its own text had before
+  is known to be one without meeting others.
 * Different passages with the same anchor may share some windows. They go to one shard, which reads them in corpus
   order: each is streamed through a suffix automaton of all before it, which gives the longest stretch that ends at
   each word and was there before. Windows within such stretches are repeats too.
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlens.llm.tables import free_name, settle
-from lotlens.llm.text_arrays import column_bytes, pieces, row_of, span_hashes, word_bounds
+from lotlens.llm.text_arrays import column_bytes, mix, pieces, row_of, span_hashes, word_bounds
 
 ANCHOR = 5
 #: Words worked on at a time, and distinct passages that one automaton holds, about.
@@ -98,8 +99,26 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return at
 
 
+def _told_apart(row: np.ndarray, start: np.ndarray, count: np.ndarray, anchor: np.ndarray, digest: np.ndarray,
+                most: int) -> tuple[np.ndarray, ...]:
+    """The passages and whether each stood before in its own text.
+
+    Those that did need no search. Neighbours among them are joined, up to ``most``, and get anchors of
+    their own, so a text that says one thing over and over doesn't burden a single task.
+    """
+    again = np.ones(len(row), dtype=bool)
+    again[np.unique(mix(digest + row.astype(np.uint64)), return_index=True)[1]] = False
+    joins = again[1:] & again[:-1] & (row[1:] == row[:-1]) & (start[1:] == start[:-1] + count[:-1])
+    at = np.arange(len(row))
+    turn = at - np.maximum.accumulate(np.where(np.r_[True, ~joins], at, 0))
+    begin = np.flatnonzero(turn % most == 0)
+    row, start, again = row[begin], start[begin], again[begin]
+    spread = mix((row << 31 | start).astype(np.uint64))
+    return row, start, np.add.reduceat(count, begin), np.where(again, spread, anchor[begin]), digest[begin], again
+
+
 def _passages(texts: pa.Array, min_words: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Rows, first words, numbers of windows, anchors and digests of the passages of some texts."""
+    """Rows, first words, numbers of windows, anchors, digests and repeat flags of the passages of some texts."""
     values, bounds = column_bytes(texts)
     words, owners = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
     for text, starts, rows in pieces(values, bounds):
@@ -122,7 +141,8 @@ def _passages(texts: pa.Array, min_words: int) -> Iterator[tuple[np.ndarray, ...
         new = np.flatnonzero(np.r_[True, (lowest[1:] != lowest[:-1]) | (np.diff(windows) != 1)])
         start, count = windows[new], np.diff(np.r_[new, len(windows)])
         row = owner[start]
-        yield row, at + start - first[row], count, hashes[lowest[new]], over(start, start + count + min_words - 1)
+        yield _told_apart(row, at + start - first[row], count, hashes[lowest[new]],
+                          over(start, start + count + min_words - 1), _WINDOWS // (min_words - anchor + 1))
 
 
 def _found_again(words: list, automaton: SuffixAutomaton, min_words: int) -> Iterator[tuple[int, int]]:
@@ -144,17 +164,19 @@ def _repeats(rows: DataFrame, id_type: str, min_words: int, shard_passages: int)
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             version = batch["version"].to_numpy() << (_START + 31)
-            for row, start, count, anchor, digest in _passages(batch["text"], min_words):
+            for row, start, count, anchor, digest, again in _passages(batch["text"], min_words):
                 yield pa.record_batch({"id": batch["id"].take(pa.array(row)), "anchor": anchor.view(np.int64),
                                        "digest": digest.view(np.int64),
-                                       "place": version[row] | start << _START | count - 1})
+                                       "place": version[row] | start << _START | count - 1, "again": again})
 
     copies = Window.partitionBy("anchor", "digest").orderBy("id", "place")
-    marked = rows.mapInArrow(passages, f"id {id_type}, anchor long, digest long, place long") \
-        .withColumn("first", F.rank().over(copies) == 1) \
+    marked = rows.mapInArrow(passages, f"id {id_type}, anchor long, digest long, place long, again boolean") \
+        .repartition("anchor") \
+        .withColumn("first", ~F.col("again") & (F.rank().over(copies) == 1)) \
         .withColumn("passages", F.count_if("first").over(Window.partitionBy("anchor"))) \
         .where(~F.col("first") | (F.col("passages") > 1))
-    marked = settle(marked.select("id", "place", "first", "anchor", (F.col("passages") > shard_passages).alias("common")))
+    marked = settle(marked.select("id", "place", "first", F.when(F.col("first"), F.col("anchor")).alias("anchor"),
+                                  (F.col("passages") > shard_passages).alias("common")))
 
     version = F.shiftright("place", _START + 31)
     unclear = marked.where("first").groupBy("id", version.alias("version")) \
