@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotlens.functions.dates import is_day, parse_stamp
+from lotlens.functions.dates import day_text, is_day, parse_stamp
 from lotlens.operators.listings import parse_listings
 
 #: The marker that opens every listing line of a snapshot file.
@@ -110,7 +110,7 @@ def snapshot_coverage(snapshots: DataFrame) -> DataFrame:
     quarter = F.floor((F.unix_seconds(parse_stamp(stem())) + 450) / 900)
     seen = (snapshots.select("file_path").distinct().where(quarantine_reason().isNull())
             .select(category_dir().alias("cat_id"), quarter.alias("quarter")).distinct()
-            .groupBy("cat_id", F.date_format(F.timestamp_seconds(F.col("quarter") * 900), "yyyyMMdd").alias("day"))
+            .groupBy("cat_id", day_text(F.date_from_unix_date(F.floor(F.col("quarter") / 96).cast("int"))).alias("day"))
             .agg(F.count(F.lit(1)).alias("snapshots")))
     days = seen.select(F.array_sort(F.collect_set("day"))).scalar()
     grid = seen.select("cat_id").distinct().select("cat_id", F.explode(days).alias("day"))

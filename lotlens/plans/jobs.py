@@ -9,6 +9,7 @@ input rewrites the same partitions with the same rows and touches nothing else.
 * :func:`run_daily_reports`      daily lines -> the three named reports
 * :func:`snapshots_to_reports`   new snapshots -> daily lines -> reports of touched days
 * :func:`nightly_refresh`        all of the above for new snapshots, plus trees and the stored history
+* :func:`follow_nightly`         the same for a tree of snapshot files, which can be archived once merged
 * :func:`run_history`            stored reports -> per-category history
 * :func:`upsert_history`         new report files -> merged history table
 * :func:`run_conversion`         stored reports -> one named document per day
@@ -16,7 +17,7 @@ input rewrites the same partitions with the same rows and touches nothing else.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,12 @@ from lotlens.operators import snapshots as Sn
 from lotlens.operators.hierarchy import category_trees
 from lotlens.sources import reports as Rp
 from lotlens.sources import sinks
+from lotlens.sources.snapshot_files import snapshot_tree_stream
+from lotlens.streaming.batch_table import BatchTable, path_exists
+
+#: Log of merged snapshot files within the folder of daily files; index of daily files within that of reports.
+MERGED = "_merged"
+DAYS = "_days"
 
 
 def read_daily_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -37,8 +44,7 @@ def read_daily_lines(spark: SparkSession, path: str) -> DataFrame:
     plain files named by their day; files in other subfolders are left out. A
     folder that does not exist gives no rows.
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return spark.createDataFrame([], "day_file string, line string")
@@ -52,26 +58,55 @@ def read_daily_lines(spark: SparkSession, path: str) -> DataFrame:
                                         F.col("value").alias("line"))
 
 
-def delivery_batch(snapshots: DataFrame) -> str:
-    """A name for a set of deliveries; the same deliveries always have the same."""
-    files = snapshots.select("file_path", "arrived_at").distinct()
-    total = files.agg(F.sum(F.xxhash64("file_path", "arrived_at").cast("decimal(38,0)"))).first()[0]
-    return f"{int(total or 0) % (1 << 64):016x}"
+def new_batches(snapshots: DataFrame, log_dir: str) -> Iterator[tuple[str, DataFrame]]:
+    """The snapshot files that no earlier run has merged, as ``(batch name, rows)``.
+
+    A batch's files are noted in ``log_dir`` before it is given out, and the batch counts as done once the caller asks
+    for the next. One that a stop left undone comes first, with the same name and files, so that it replaces what it had
+    written. Files are known by their path: a path merged once adds nothing later, whatever it then holds.
+    """
+    spark = snapshots.sparkSession
+    files = BatchTable(spark, f"{log_dir}/files", "file_path string, batch bigint")
+    done = BatchTable(spark, f"{log_dir}/done", "batch bigint", lambda rows: rows.agg(F.max("batch").alias("batch")))
+
+    def last(table: BatchTable) -> int:
+        latest = table.rows().agg(F.max("batch")).first()[0]
+        return -1 if latest is None else latest
+
+    def finish(batch: int) -> None:
+        done.write(spark.range(batch, batch + 1, numPartitions=1).select(F.col("id").alias("batch")), batch)
+
+    batch = last(files)
+    if batch > last(done):
+        yield f"{batch:06d}", snapshots.join(files.batch(batch), "file_path", "left_semi")
+        finish(batch)
+    batch += 1
+    fresh = snapshots.select("file_path").distinct().join(files.rows(), "file_path", "left_anti")
+    files.write(fresh.withColumn("batch", F.lit(batch)), batch)
+    if files.batch(batch).take(1):
+        yield f"{batch:06d}", snapshots.join(files.batch(batch), "file_path", "left_semi")
+        finish(batch)
+
+
+def _merge(snapshots: DataFrame, batch: str, daily_out: str, quarantine_out: str | None) -> list[str]:
+    """Add one batch to the daily files and the quarantine; returns the daily files it touched."""
+    lines = Sn.compact_snapshots(snapshots)
+    sinks.write_daily_lines(lines, daily_out, batch)
+    if quarantine_out:
+        sinks.write_table(Sn.snapshot_quarantine(snapshots).withColumn("batch", F.lit(batch)),
+                          quarantine_out, partition_by=["batch"])
+    return [row.day for row in lines.select("day").distinct().collect()]
 
 
 def compact_snapshot_tree(snapshots: DataFrame, daily_out: str,
                           quarantine_out: str | None = None) -> None:
     """Stamp snapshot lines and add them to their day's daily files.
 
-    Files under invalid day directories are listed in ``quarantine_out`` instead.
-    The input files are left in place. The same snapshots written again replace
-    themselves; other batches stay, in the daily files and in the quarantine.
+    Files under invalid day directories are listed in ``quarantine_out`` instead. The input files are left in place;
+    a log beside the daily files tells which of them are merged, so each is added once however often it is passed.
     """
-    batch = delivery_batch(snapshots)
-    sinks.write_daily_lines(Sn.compact_snapshots(snapshots), daily_out, batch)
-    if quarantine_out:
-        sinks.write_table(Sn.snapshot_quarantine(snapshots).withColumn("batch", F.lit(batch)),
-                          quarantine_out, partition_by=["batch"])
+    for batch, rows in new_batches(snapshots, f"{daily_out}/{MERGED}"):
+        _merge(rows, batch, daily_out, quarantine_out)
 
 
 def recover_misfiled(snapshots: DataFrame, daily_out: str, quarantine_out: str) -> DataFrame:
@@ -101,48 +136,111 @@ def run_daily_reports(lines: DataFrame, out: str, rejected_out: str | None = Non
     by_file = R.daily_reports(listings.withColumnRenamed("day_file", "fileDay"), by=("fileDay",)).persist()
     try:
         sinks.write_reports(by_file, out)
+        sinks.write_table(by_file.select("dayDate", "fileDay").distinct().coalesce(1), f"{out}/{DAYS}", ["fileDay"])
+        files = [row.fileDay for row in by_file.select("fileDay").distinct().collect()]
     finally:
         by_file.unpersist()
     if rejected_out and on_error == "skip":
         rejected = L.rejected_lines(lines, keep=["day_file"])
         sinks.write_table(rejected, rejected_out, partition_by=["day_file"])
-    return R.daily_reports(L.parse_listings(lines, on_error=on_error))
+    return stored_reports(lines.sparkSession, out, files)
+
+
+def stored_reports(spark: SparkSession, reports_dir: str, files: list[str]) -> DataFrame:
+    """The reports of some daily files, as stored: ``report, dayDate, cat, amount, value`` over all of these files."""
+    schema = "dayDate string, cat string, amount bigint, value double, fileDay string"
+    found = spark.createDataFrame([], f"report string, {schema}")
+    for name in R.REPORT_NAMES:
+        if path_exists(spark, f"{reports_dir}/{name}"):
+            rows = spark.read.schema(schema).json(f"{reports_dir}/{name}")
+            found = found.unionByName(rows.withColumn("report", F.lit(name)))
+    return (found.where(F.col("fileDay").isin(files)).groupBy("report", "dayDate", "cat")
+            .agg(F.sum("amount").alias("amount"), Hi.exact_sum("value").alias("value")))
+
+
+def _report_batch(snapshots: DataFrame, batch: str, daily_dir: str, reports_out: str,
+                  quarantine_out: str | None) -> list[str]:
+    """Merge one batch and rebuild the reports of the daily files it touched; returns these."""
+    touched = _merge(snapshots, batch, daily_dir, quarantine_out)
+    lines = read_daily_lines(snapshots.sparkSession, daily_dir).where(F.col("day_file").isin(touched))
+    run_daily_reports(lines, reports_out, on_error="skip",
+                      rejected_out=f"{reports_out}/_rejected" if quarantine_out else None)
+    return touched
 
 
 def snapshots_to_reports(snapshots: DataFrame, daily_dir: str, reports_out: str,
                          quarantine_out: str | None = None) -> DataFrame:
-    """Add new snapshots to the daily files, then rebuild the reports of every
-    day that received lines, from all lines of those days."""
-    spark = snapshots.sparkSession
-    compacted = Sn.compact_snapshots(snapshots)
-    touched = compacted.select("day").distinct()
-    compact_snapshot_tree(snapshots, daily_dir, quarantine_out)
-    lines = read_daily_lines(spark, daily_dir).join(
-        touched.withColumnRenamed("day", "day_file"), "day_file", "left_semi")
-    return run_daily_reports(lines, reports_out,
-                             rejected_out=f"{reports_out}/_rejected" if quarantine_out else None,
-                             on_error="skip")
+    """Add new snapshots to the daily files, then rebuild the reports of every daily file that received lines.
+
+    Returns the reports over all lines of these daily files; snapshots merged earlier touch none.
+    """
+    touched: list[str] = []
+    for batch, rows in new_batches(snapshots, f"{daily_dir}/{MERGED}"):
+        touched += _report_batch(rows, batch, daily_dir, reports_out, quarantine_out)
+    return stored_reports(snapshots.sparkSession, reports_out, touched)
+
+
+def refresh_days(spark: SparkSession, reports_dir: str, history_dir: str, documents_out: str,
+                 days: list[str] | None = None) -> None:
+    """Bring some days (default: all that have reports) of the history and the category trees up to date.
+
+    An index tells which daily files hold listings of these days, so only their reports are read.
+    """
+    index = spark.read.schema("dayDate string, fileDay string").parquet(f"{reports_dir}/{DAYS}")
+    wanted = F.col("dayDate").isNotNull() if days is None else F.col("dayDate").isin(days)
+    files = [row.fileDay for row in index.where(wanted).select("fileDay").distinct().collect()]
+    reports = stored_reports(spark, reports_dir, files).where(wanted)
+    sinks.write_documents(category_trees(Hi.category_history(reports, R.REPORT_NAMES[2])), documents_out)
+    sinks.write_table(Hi.category_history(reports, Hi.TX_BY_MAIN_CAT), history_dir, partition_by=["dayDate"])
+
+
+def merge_night(snapshots: DataFrame, daily_dir: str, reports_dir: str, history_dir: str,
+                documents_out: str, quarantine_out: str) -> list[str]:
+    """Everything of :func:`nightly_refresh`; returns the days of the listings that were new."""
+    affected: set[str] = set()
+    for batch, rows in new_batches(snapshots, f"{daily_dir}/{MERGED}"):
+        _report_batch(rows, batch, daily_dir, reports_dir, quarantine_out)
+        listings = L.parse_listings(Sn.compact_snapshots(rows), on_error="skip").where(F.col("dayDate").isNotNull())
+        days = [row.dayDate for row in listings.select("dayDate").distinct().collect()]
+        if days:
+            refresh_days(rows.sparkSession, reports_dir, history_dir, documents_out, days)
+        affected |= set(days)
+    return sorted(affected)
+
+
+def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
+    """The stored history ``cat, dayDate, amount, value``."""
+    return (spark.read.schema("cat string, amount bigint, value double, dayDate string").parquet(history_dir)
+            .select(*Hi.HISTORY_COLUMNS))
 
 
 def nightly_refresh(snapshots: DataFrame, daily_dir: str, reports_dir: str, history_dir: str,
                     documents_out: str, quarantine_out: str) -> DataFrame:
     """The whole nightly run: new snapshots to daily files, reports, category trees and the long history.
 
-    Only daily files that received lines are parsed again. The stored reports, which are small, are then
-    added up per day, as a listing counts under its own date whichever file holds it. Each of their
-    days replaces that day in the history and gets one tree document; other stored days stay. Returns the history.
+    ``snapshots`` may be the whole tree every night: files merged earlier are skipped. Only daily files that
+    received lines are parsed again, and only days with new listings are rewritten in the history and get a new tree. A
+    listing counts under its own date, whichever file holds it. A run that stopped is finished by the next. Returns
+    the history.
     """
-    spark = snapshots.sparkSession
-    snapshots_to_reports(snapshots, daily_dir, reports_dir, quarantine_out)
+    merge_night(snapshots, daily_dir, reports_dir, history_dir, documents_out, quarantine_out)
+    return read_history(snapshots.sparkSession, history_dir)
 
-    def per_day(report: str) -> DataFrame:
-        stored = Rp.read_report_files(spark, f"{reports_dir}/{report}", report=report)
-        return Hi.category_history(stored, report).where(F.col("dayDate").isNotNull())
 
-    sinks.write_documents(category_trees(per_day("transactionsBy3Cat")), documents_out)
-    sinks.write_table(per_day(Hi.TX_BY_MAIN_CAT), history_dir, partition_by=["dayDate"])
-    return (spark.read.schema("cat string, amount bigint, value double, dayDate string").parquet(history_dir)
-            .select(*Hi.HISTORY_COLUMNS))
+def follow_nightly(spark: SparkSession, root: str, checkpoint_dir: str, daily_dir: str, reports_dir: str,
+                   history_dir: str, documents_out: str, quarantine_out: str, archive_dir: str | None = None,
+                   files_per_batch: int = 100_000) -> None:
+    """:func:`nightly_refresh` for the snapshot files under ``root`` that came since the last run.
+
+    Spark lists the tree and remembers in ``checkpoint_dir`` what it has read. With ``archive_dir``, it moves files there
+    after their batch is done; those of a run's last batch may stay until the next run.
+    """
+    def night(rows: DataFrame, _: int) -> None:
+        merge_night(rows, daily_dir, reports_dir, history_dir, documents_out, quarantine_out)
+
+    stream = snapshot_tree_stream(spark, root, files_per_batch, archive_dir)
+    stream.writeStream.foreachBatch(night).option("checkpointLocation", checkpoint_dir) \
+        .trigger(availableNow=True).start().awaitTermination()
 
 
 def run_history(spark: SparkSession, report_paths: str | list[str], out: str,

@@ -43,3 +43,12 @@ def test_queries_store_what_they_report(spark, sf01, tmp_out, monkeypatch):
     assert {r.cat: r.series for r in spark.read.parquet(f"{tmp_out}/history/series").collect()} == history
     lines = Q.compact_snapshots(spark, sf01).count()
     assert spark.read.option("lineSep", "\n").text(f"{tmp_out}/daily/lines").count() == lines
+
+
+def test_coverage_is_equal_in_all_time_zones(spark, odd_dir):
+    want = sorted(map(tuple, Q.snapshot_coverage(spark, odd_dir).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        assert sorted(map(tuple, Q.snapshot_coverage(spark, odd_dir).collect())) == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -3,6 +3,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lotlens.operators import listings as L
@@ -166,6 +167,69 @@ def test_nightly_refresh_replaces_rebuilt_days_only(spark, tmp_out):
     assert trees["20240301"]["children"][0]["children"][0] == {"name": "b", "children": [], "value": 12, "amount": 3}
 
 
+def folders(tmp_out):
+    return [os.path.join(tmp_out, d) for d in ("daily", "reports", "history", "documents", "quarantine")]
+
+
+def history_rows(df):
+    return sorted((r.dayDate, r.cat, r.amount, r.value) for r in df.collect())
+
+
+def test_growing_tree_counts_each_file_once(spark, tmp_out):
+    root = os.path.join(tmp_out, "tree")
+
+    def night():
+        return history_rows(jobs.nightly_refresh(read_snapshot_tree(spark, root), *folders(tmp_out)))
+
+    make_tree(root, {"20240301/1/202403010900.ll": [LINE1, LINE2], "x/1/202403010900.ll": [LINE1]})
+    assert night() == [("20240301", "a", 1, 4.0)]
+    first = {f: os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(os.path.join(tmp_out, "history"))
+             for f in names if "part-" in f}
+    make_tree(root, {"20240302/1/202403020900.ll": [LINE1]})
+    want = [("20240301", "a", 1, 4.0), ("20240302", "a", 1, 4.0)]
+    assert night() == want
+    assert night() == want
+    # the day without new files was not written again
+    now = {f for _, _, names in os.walk(os.path.join(tmp_out, "history")) for f in names}
+    assert first.keys() <= now
+    assert jobs.read_daily_lines(spark, folders(tmp_out)[0]).count() == 3
+
+
+def test_night_after_a_stop_finishes_the_batch(spark, tmp_out, monkeypatch):
+    """Stopped with the lines stored but no reports; more files arrive before the next run."""
+    root = os.path.join(tmp_out, "tree")
+    make_tree(root, {"20240301/1/202403010900.ll": [LINE1]})
+    with monkeypatch.context() as stopped:
+        stopped.setattr(jobs, "run_daily_reports", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.nightly_refresh(read_snapshot_tree(spark, root), *folders(tmp_out))
+    make_tree(root, {"20240301/1/202403010915.ll": [LINE1]})
+    rows = jobs.nightly_refresh(read_snapshot_tree(spark, root), *folders(tmp_out))
+    assert history_rows(rows) == [("20240301", "a", 2, 8.0)]
+
+
+def test_followed_tree_is_archived_once_merged(spark, tmp_out):
+    root, archive, checkpoint = (os.path.join(tmp_out, d) for d in ("tree", "archive", "checkpoint"))
+
+    def files(folder):
+        return sorted(f for _, _, names in os.walk(folder) for f in names if f.endswith(".ll"))
+
+    for name in ("202403010900.ll", "202403010915.ll", "202403010930.ll"):
+        make_tree(root, {f"20240301/1/{name}": [LINE1]})
+        jobs.follow_nightly(spark, root, checkpoint, *folders(tmp_out), archive_dir=archive)
+        assert sorted(files(root) + files(archive))[-1] == name
+    assert "202403010900.ll" in files(archive)
+    assert len(files(root)) <= 1
+    assert history_rows(jobs.read_history(spark, folders(tmp_out)[2])) == [("20240301", "a", 3, 12.0)]
+
+
+def test_names_come_back_as_they_are(spark, tmp_out):
+    names = ["home garden", "a+b", "100%", "50%25", "jardín", "x&y=z"]
+    make_tree(tmp_out, {f"20240301/{n}/202403010900.ll": [LINE1] for n in names})
+    rows = read_snapshot_tree(spark, tmp_out).collect()
+    assert {r.file_path for r in rows} == {f"20240301/{n}/202403010900.ll" for n in names}
+
+
 def test_views_answer_sql(spark):
     """Counts by category and bids, asked in SQL."""
     lines = spark.createDataFrame([(LINE1.replace("LatestListing [", "date=202403010900,"),),
