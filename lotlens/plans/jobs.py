@@ -189,9 +189,12 @@ def refresh_days(spark: SparkSession, reports_dir: str, history_dir: str, docume
     index = spark.read.schema("dayDate string, fileDay string").parquet(f"{reports_dir}/{DAYS}")
     wanted = F.col("dayDate").isNotNull() if days is None else F.col("dayDate").isin(days)
     files = [row.fileDay for row in index.where(wanted).select("fileDay").distinct().collect()]
-    reports = stored_reports(spark, reports_dir, files).where(wanted)
-    sinks.write_documents(category_trees(Hi.category_history(reports, R.REPORT_NAMES[2])), documents_out)
-    sinks.write_table(Hi.category_history(reports, Hi.TX_BY_MAIN_CAT), history_dir, partition_by=["dayDate"])
+    reports = stored_reports(spark, reports_dir, files).where(wanted).persist()
+    try:
+        sinks.write_table(Hi.category_history(reports, Hi.TX_BY_MAIN_CAT), history_dir, partition_by=["dayDate"])
+        sinks.write_documents(category_trees(Hi.category_history(reports, R.REPORT_NAMES[2])), documents_out)
+    finally:
+        reports.unpersist()
 
 
 def merge_night(snapshots: DataFrame, daily_dir: str, reports_dir: str, history_dir: str,

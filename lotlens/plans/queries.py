@@ -319,14 +319,8 @@ def _three_level_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The node table of every day's tree, computed once and checkpointed.
-
-    Totals, leaves and documents each read the node table several times; the
-    checkpoint in the shared folder cuts that lineage so the reports are parsed
-    once, and survives the loss of an executor.
-    """
-    shared_dir(spark)
-    return H.category_nodes(_three_level_rows(spark, data_dir)).checkpoint()
+    """The node table of every day's tree."""
+    return H.category_nodes(_three_level_rows(spark, data_dir))
 
 
 def category_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,8 +343,17 @@ def breadcrumbs(spark: SparkSession, data_dir: str) -> DataFrame:
 def drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _three_level_rows(spark, data_dir)
     latest = rows.where(F.col("dayDate") == rows.select(F.max("dayDate")).scalar())
-    shared_dir(spark)
-    return H.drill_down(H.subtree_totals(H.category_nodes(latest).checkpoint()), focus="home-garden")
+    return H.drill_down(H.subtree_totals(H.category_nodes(latest)), focus="home-garden")
+
+
+def stored_category_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's tree stored so that everything under a node is one range of positions."""
+    path = scratch_path(spark, "tree")
+    tree = H.numbered_tree(_nodes(spark, data_dir)).repartition("dayDate").sortWithinPartitions("dayDate", "pos")
+    sinks.write_table(tree, path, partition_by=["dayDate"])
+    stored = spark.read.schema("path string, occ int, pos int, last_pos int, total_amount bigint, total_value double, "
+                               "dayDate string").parquet(path)
+    return stored.select("dayDate", "path", "occ", "pos", "last_pos", "total_amount", "total_value")
 
 
 def sibling_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,7 +367,8 @@ def _written(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def tree_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _written(spark, H.category_trees(None, max_depth=3, nodes=_nodes(spark, data_dir)))
+    shared_dir(spark)  # each level reads the nodes again, so they are stored once
+    return _written(spark, H.category_trees(None, max_depth=3, nodes=_nodes(spark, data_dir).checkpoint()))
 
 
 def listing_count_trees(spark: SparkSession, data_dir: str) -> DataFrame:
