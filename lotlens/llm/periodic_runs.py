@@ -21,7 +21,7 @@ from lotlens.llm.tables import free_name
 from lotlens.llm.text_arrays import column_bytes, mix, pieces, row_of, span_hashes, word_bounds
 
 #: Bytes of text worked on at a time; a longer text is taken as a whole.
-GROUP = 4 << 20
+GROUP = 2 << 20
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
