@@ -21,6 +21,7 @@ from lotlens.operators import listings as L
 from lotlens.operators import reports as R
 from lotlens.operators import series as S
 from lotlens.operators import snapshots as Sn
+from lotlens.operators import spans as Sp
 from lotlens.operators.fields import listing_fields as _listing_fields
 from lotlens.plans import jobs
 from lotlens.sources import reports as Rp
@@ -176,6 +177,18 @@ def relisted_auctions(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.relisted_auctions(_followed_listings(spark, data_dir))
 
 
+def open_auctions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Followed auctions open at every quarter-hour, per main category."""
+    return Sp.open_auctions(_followed_listings(spark, data_dir))
+
+
+def auctions_over_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct auctions over the week and the month up to each day, from stored daily summaries."""
+    path = scratch_path(spark, "sketches")
+    sinks.write_table(Sp.daily_sketches(listing_categories(spark, data_dir)), path, partition_by=["dayDate"])
+    return Sp.auctions_over_days(spark.read.schema("cat string, sketch binary, dayDate string").parquet(path))
+
+
 # --- snapshots -----------------------------------------------------------------
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,3 +148,17 @@ def test_streaming_parse_matches_batch(spark):
     stamped = Sn.compact_snapshots(Sn.first_deliveries(rows))
     assert L.parse_listings(stamped.withColumnRenamed("day", "day_file"),
                             on_error="skip").count() == 5
+
+
+def test_late_file_joins_two_runs_of_sightings(spark, tmp_out):
+    state = f"{tmp_out}/state"
+
+    def arrives(batch_id, *hours):
+        rows = [(f"20240320/1/20240320{h:02d}00.ll", 1, line(1), t(20, h)) for h in hours]
+        I.process_batch(spark.createDataFrame(rows + rows, SCHEMA), batch_id, state, results=(I.SIGHTING_RUNS,))
+        return sorted((r.run_start.hour, r.run_end.hour, r.sightings) for r in Res.sighting_runs(spark, state).collect())
+
+    assert arrives(0, 1, 2, 7) == [(1, 7, 3)]
+    assert arrives(1, 15, 14) == [(1, 7, 3), (14, 15, 2)]
+    assert arrives(1, 15, 14) == [(1, 7, 3), (14, 15, 2)]
+    assert arrives(2, 10) == [(1, 15, 6)]
