@@ -5,12 +5,14 @@ bytes, a Krichevsky-Trofimov estimate is made from the training texts. The estim
 by how well each explains the training texts, as weighted over all context trees at once. A context
 that no training text has passes on the mix of the shorter ones.
 
-The corpus is dealt into blocks. A block asks for the distinct byte sequences and words that its own texts
-have, so neither the model nor the corpus is ever in one place; both may grow without limit.
+The corpus is dealt into blocks and the model into shards by the last three bytes of a context. A block asks each shard
+for the distinct byte sequences and words that its own texts have, so neither the model nor the corpus is ever in one
+place. Sorted sequences travel as packed arrays, a few bytes each.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,11 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.llm.tables import settle
-from lotlens.llm.text_arrays import LOWER, column_bytes, pieces, row_of, span_hashes, word_bounds
+from lotlens.llm.text_arrays import LOWER, column_bytes, mix, pieces, row_of, span_hashes, word_bounds
 
 DEPTH = 6
 #: Bytes of text in a block, about.
-BLOCK = 16 << 20
+BLOCK = 64 << 20
+#: Contexts of more than this many bytes are summed within their shard, the others over all shards.
+TOP = 2
+#: Blocks that a shard takes up at once.
+FAN = 64
 #: Words are known by 63 bits of a hash, as negative keys; this one is the end of a text.
 END = -1
 NEWLINE = 10
@@ -70,16 +76,72 @@ def _keys(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows[row_of(np.flatnonzero(scored) + DEPTH, starts_out, np.arange(len(rows)))], key[scored]
 
 
-def _wanted(block: pa.Table) -> pa.Table:
-    """Distinct keys of a block's texts, and how often its training texts have each."""
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit integers, compressed; the bytes of equal weight stand together."""
+    return pa.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T).tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * size, codec="zstd", asbytes=True), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).ravel()
+
+
+def _counted(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order with the sums of their counts."""
+    if len(keys) == 1:
+        return keys[0], counts[0]
+    found, place = np.unique(np.concatenate(keys), return_inverse=True)
+    return found, np.bincount(place, np.concatenate(counts), minlength=len(found)).astype(np.int64)
+
+
+def _rows(keys: np.ndarray, counts: np.ndarray, **others) -> dict:
+    """Columns of one stored array of sorted keys."""
+    return {**others, "size": len(keys), "keys": _packed(np.diff(keys, prepend=0)), "counts": _packed(counts)}
+
+
+def _stored(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    return np.cumsum(_unpacked(row["keys"], row["size"])), _unpacked(row["counts"], row["size"])
+
+
+PACKED = "size long, keys binary, counts binary"
+_PACKED = [("size", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]
+
+
+def _wanted(block: pa.Table, shards: int) -> pa.Table:
+    """Distinct keys of a block's texts, and how often its training texts have each, by shard."""
     trains = ~block["held_out"].to_numpy()
-    keys, counts = np.zeros(0, dtype=np.int64), np.zeros(0)
+    keys, counts, waiting, size = [], [], [], 0
+
+    def settle_waiting() -> None:
+        for part, times in ((np.concatenate([k[t] for k, t in waiting]), 1), (np.concatenate([k[~t] for k, t in waiting]), 0)):
+            found, n = np.unique(part, return_counts=True)
+            keys.append(found)
+            counts.append(n * times)
+        waiting.clear()
+
     for row, key in _keys(block["text"].combine_chunks()):
-        joined, place = np.unique(np.r_[keys, key], return_inverse=True)
-        counts = np.bincount(place, np.r_[counts, trains[row]], minlength=len(joined))
-        keys = joined
-    return pa.table({"block": np.full(len(keys), block["block"][0].as_py()), "key": keys,
-                     "n": counts.astype(np.int64)})
+        waiting.append((key, trains[row]))
+        size += len(key)
+        if size >= 8 << 20:
+            settle_waiting()
+            size = 0
+    if waiting:
+        settle_waiting()
+    key, count = _counted(keys, counts)
+    ending = np.where(key >= 0, key >> 8 & (1 << 8 * (TOP + 1)) - 1, key)
+    shard = (mix(ending.view(np.uint64)) % np.uint64(shards)).astype(np.int64)
+    order = np.argsort(shard, kind="stable")
+    cuts = np.searchsorted(shard[order], np.arange(shards + 1))
+    rows = [_rows(key[order[a:b]], count[order[a:b]], block=block["block"][0].as_py(), shard=i)
+            for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+    return pa.Table.from_pylist(rows, pa.schema([("block", pa.int64()), ("shard", pa.int64()), *_PACKED]))
+
+
+def _merged(parts: pa.Table) -> pa.Table:
+    """One array of the keys that several blocks have in a shard."""
+    keys, counts = zip(*map(_stored, parts.to_pylist()))
+    row = _rows(*_counted(list(keys), list(counts)), block=min(parts["block"].to_pylist()), shard=parts["shard"][0].as_py())
+    return pa.Table.from_pylist([row], pa.schema([("block", pa.int64()), ("shard", pa.int64()), *_PACKED]))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -124,8 +186,8 @@ def _shorten(ids: np.ndarray, depth: int) -> np.ndarray:
 
 
 def _deep_levels(keys: np.ndarray, counts: np.ndarray) -> Levels:
-    """Depths from ``DEPTH`` to 2 of the contexts that end in the same two bytes."""
-    seen = counts > 0
+    """The depths below ``TOP``, for all contexts with some endings."""
+    seen = (counts > 0) & (keys >= 0)
     keys, counts = keys[seen], counts[seen].astype(float)
     ids, ones = [], []
     for turn in range(8):
@@ -134,16 +196,20 @@ def _deep_levels(keys: np.ndarray, counts: np.ndarray) -> Levels:
     ones = np.concatenate(ones)
     levels = Levels()
     levels.add(DEPTH, np.concatenate(ids), np.stack([np.tile(counts, 8) - ones, ones]), None)
-    for depth in range(DEPTH - 1, 1, -1):
+    for depth in range(DEPTH - 1, TOP, -1):
         levels.up(depth)
     return levels
 
 
-def _tops(group: pa.Table) -> pa.Table:
-    """What a group's nodes at depth 2 add to their parents at depth 1."""
-    levels = _deep_levels(group["key"].to_numpy(), group["n"].to_numpy())
-    return pa.table({"node": _shorten(levels.ids[2], 1), "zeros": levels.counts[2][0], "ones": levels.counts[2][1],
-                     "below": levels.weighted[2]})
+def _tops(shard: pa.Table) -> pa.Table:
+    """What a shard's nodes add to their parents at depth ``TOP``; for words (as node -1) their count and number."""
+    keys, counts = _stored(shard.to_pylist()[0])
+    levels, words = _deep_levels(keys, counts), counts[keys < 0]
+    top = TOP + 1
+    return pa.table({"node": np.r_[_shorten(levels.ids[top], TOP), -1],
+                     "zeros": np.r_[levels.counts[top][0], words.sum()],
+                     "ones": np.r_[levels.counts[top][1], (words > 0).sum()],
+                     "below": np.r_[levels.weighted[top], 0.0]})
 
 
 def _chances(keys: np.ndarray, levels: Levels) -> np.ndarray:
@@ -170,25 +236,43 @@ def _chances(keys: np.ndarray, levels: Levels) -> np.ndarray:
     return total
 
 
-def _model(counts: DataFrame) -> DataFrame:
-    """``key, value``: log10 chance of each byte sequence in ``counts(key, n)``."""
-    groups = counts.where("key >= 0").groupBy(F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF)).alias("nearest"))
-    # at most 256 x 255 nodes, whatever the size of the corpus
-    top = groups.applyInArrow(_tops, "node long, zeros double, ones double, below double") \
+def _model(shards: DataFrame) -> tuple[DataFrame, int, int]:
+    """``shard, size, keys, counts, values``: log10 chance of each byte sequence, count of each word; and the numbers
+    of all words and of different ones."""
+    # nodes of at most TOP bytes, whatever the size of the corpus
+    top = shards.groupBy("shard").applyInArrow(_tops, "node long, zeros double, ones double, below double") \
         .groupBy("node").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")]).toPandas()
+    words, top = top[top["node"] < 0], top[top["node"] >= 0]
     shallow = Levels()
-    shallow.add(1, top["node"].to_numpy(dtype=np.int64), top[["zeros", "ones"]].to_numpy(dtype=float).T,
+    shallow.add(TOP, top["node"].to_numpy(dtype=np.int64), top[["zeros", "ones"]].to_numpy(dtype=float).T,
                 top["below"].to_numpy(dtype=float))
-    shallow.up(0)
+    for depth in range(TOP - 1, -1, -1):
+        shallow.up(depth)
 
-    def chances(group: pa.Table) -> pa.Table:
-        keys = group["key"].to_numpy()
-        levels = _deep_levels(keys, group["n"].to_numpy())
+    def chances(shard: pa.Table) -> pa.Table:
+        keys, counts = _stored(shard.to_pylist()[0])
+        levels = _deep_levels(keys, counts)
         for part in ("ids", "counts", "weighted"):
             getattr(levels, part).update(getattr(shallow, part))
-        return pa.table({"key": keys, "value": _chances(keys, levels)})
+        values = counts.astype(np.float64)
+        values[keys >= 0] = _chances(keys[keys >= 0], levels)
+        return shard.select(["shard", "size", "keys"]).append_column("values", pa.array([values.tobytes()], pa.binary()))
+
+    model = shards.groupBy("shard").applyInArrow(chances, "shard long, size long, keys binary, values binary")
+    return model, int(words["zeros"].sum()), int(words["ones"].sum())
+
 
-    return groups.applyInArrow(chances, "key long, value double")
+def _answers(asked: pa.Table, model: pa.Table) -> pa.Table:
+    """The values of the keys that some blocks have in a shard."""
+    rows = []
+    for row in model.to_pylist():
+        known, values = np.cumsum(_unpacked(row["keys"], row["size"])), np.frombuffer(row["values"])
+        for part in asked.to_pylist():
+            found = values[np.searchsorted(known, np.cumsum(_unpacked(part["keys"], part["size"])))]
+            rows.append({"block": part["block"], "size": part["size"], "keys": part["keys"],
+                         "found": found.astype(np.float32).tobytes()})
+    return pa.Table.from_pylist(rows, pa.schema([("block", pa.int64()), ("size", pa.int64()), ("keys", pa.binary()),
+                                                 ("found", pa.binary())]))
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -205,17 +289,25 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                        F.coalesce(held_out, F.lit(True)).alias("held_out"))
     blocks = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
-    wanted = rows.groupBy("block").applyInArrow(_wanted, "block long, key long, n long")
-    wanted = settle(wanted)
-    counts = settle(wanted.groupBy("key").agg(F.sum("n").alias("n")))
-    tokens, distinct = counts.where("key < 0").agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
-    tokens, distinct = tokens or 0, distinct or 0
-    answers = _model(counts).union(counts.where("key < 0").select("key", F.col("n").cast("double")))
-    answers = wanted.select("block", "key").join(answers, "key")
+    shards = 16 * math.isqrt(blocks)
+    packed = f"block long, shard long, {PACKED}"
+    wanted = settle(rows.groupBy("block").applyInArrow(lambda block: _wanted(block, shards), packed))
+    counts, span = wanted, 1
+    while span < blocks or span == 1:
+        span *= FAN
+        counts = counts.groupBy("shard", F.floor(F.col("block") / span)).applyInArrow(_merged, packed)
+    model, tokens, distinct = _model(settle(counts))
+    turns = F.explode(F.sequence(F.lit(0).cast("long"), F.lit((blocks - 1) // FAN).cast("long")))
+    answers = wanted.select(F.col("shard").alias("asked"), "block", "size", "keys", F.floor(F.col("block") / FAN).alias("turn")) \
+        .groupBy("asked", "turn").cogroup(model.withColumn("turn", turns).groupBy("shard", "turn")) \
+        .applyInArrow(_answers, "block long, size long, keys binary, found binary")
 
     def score(texts: pa.Table, values: pa.Table) -> pa.Table:
-        order = np.argsort(values["key"].to_numpy())
-        keys, found = values["key"].to_numpy()[order], values["value"].to_numpy()[order]
+        parts = values.to_pylist() if len(texts) else []
+        keys = np.concatenate([np.cumsum(_unpacked(p["keys"], p["size"])) for p in parts] or [np.zeros(0, dtype=np.int64)])
+        found = np.concatenate([np.frombuffer(p["found"], dtype=np.float32) for p in parts] or [np.zeros(0)])
+        order = np.argsort(keys)
+        keys, found = keys[order], found[order].astype(np.float64)
         count = len(texts)
         score, base, size, words, known = np.zeros((5, count))
         for row, key in _keys(texts["text"].combine_chunks()) if count else ():

@@ -61,8 +61,9 @@ TEXTS = {0: "The cat sat on the mat.", 1: "the cat  ate\n\nthe rat", 2: "A rat s
          4: None, 5: "", 6: " \t\n", 7: "zebra quiz", 8: "the mat", 9: "the mat"}
 
 
-@pytest.mark.parametrize("piece, block_bytes", [(1 << 20, 1 << 24), (1 << 20, 20)])
-def test_matches_plain_recursion(spark, piece, block_bytes):
+@pytest.mark.parametrize("fan, block_bytes", [(64, 1 << 24), (64, 20), (2, 20)])
+def test_matches_plain_recursion(spark, monkeypatch, fan, block_bytes):
+    monkeypatch.setattr(C, "FAN", fan)
     docs = spark.createDataFrame(list(TEXTS.items()), "doc_id long, text string")
     got = {r.doc_id: r for r in C.score_texts(docs, F.col("doc_id") % 4 == 2, block_bytes=block_bytes).collect()}
     want = plain_scores(TEXTS, lambda i: i % 4 == 2)
