@@ -25,7 +25,7 @@ from lotlens.llm.text_arrays import LOWER, column_bytes, mix, pieces, row_of, sp
 
 DEPTH = 6
 #: Bytes of text in a block, about.
-BLOCK = 64 << 20
+BLOCK = 32 << 20
 #: Contexts of more than this many bytes are summed within their shard, the others over all shards.
 TOP = 2
 #: Blocks that a shard takes up at once.
@@ -86,6 +86,34 @@ def _unpacked(packed: bytes, size: int) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).ravel()
 
 
+def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Rows joined into compressed tables of about ``block_bytes`` of text, one table a row."""
+    def block() -> pa.RecordBatch:
+        table, out = pa.Table.from_batches(waiting), pa.BufferOutputStream()
+        with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_table(table)
+        return pa.record_batch({"texts": pa.array([out.getvalue().to_pybytes()], pa.binary())})
+
+    waiting, size = [], 0
+    for batch in batches:
+        bounds = column_bytes(batch["text"])[1]
+        at = 0
+        while at < len(batch):
+            stop = max(at + 1, int(np.searchsorted(bounds, bounds[at] + block_bytes - size, side="right")) - 1)
+            waiting.append(batch.slice(at, stop - at))
+            size += int(bounds[min(stop, len(batch))] - bounds[at])
+            at = stop
+            if size >= block_bytes or at < len(batch):
+                yield block()
+                waiting, size = [], 0
+    if waiting:
+        yield block()
+
+
+def _texts(block: bytes) -> pa.Table:
+    return pa.ipc.open_stream(block).read_all()
+
+
 def _counted(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order with the sums of their counts."""
     if len(keys) == 1:
@@ -107,7 +135,7 @@ PACKED = "size long, keys binary, counts binary"
 _PACKED = [("size", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]
 
 
-def _wanted(block: pa.Table, shards: int) -> pa.Table:
+def _wanted(number: int, block: pa.Table, shards: int) -> pa.RecordBatch:
     """Distinct keys of a block's texts, and how often its training texts have each, by shard."""
     trains = ~block["held_out"].to_numpy()
     keys, counts, waiting, size = [], [], [], 0
@@ -132,9 +160,9 @@ def _wanted(block: pa.Table, shards: int) -> pa.Table:
     shard = (mix(ending.view(np.uint64)) % np.uint64(shards)).astype(np.int64)
     order = np.argsort(shard, kind="stable")
     cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-    rows = [_rows(key[order[a:b]], count[order[a:b]], block=block["block"][0].as_py(), shard=i)
+    rows = [_rows(key[order[a:b]], count[order[a:b]], block=number, shard=i)
             for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-    return pa.Table.from_pylist(rows, pa.schema([("block", pa.int64()), ("shard", pa.int64()), *_PACKED]))
+    return pa.RecordBatch.from_pylist(rows, pa.schema([("block", pa.int64()), ("shard", pa.int64()), *_PACKED]))
 
 
 def _merged(parts: pa.Table) -> pa.Table:
@@ -157,7 +185,8 @@ def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 
 class Levels:
-    """Binary nodes of some depths: for each depth sorted ids with counts and weighted log chance.
+    """Binary nodes of some depths: for each depth sorted ids with counts, weighted log chance and the share of the
+    node's own estimate in it.
 
     A node is a context and the decisions already made on the byte; its id is ``context << 8 | 1bbb``.
     """
@@ -166,6 +195,7 @@ class Levels:
         self.ids: dict[int, np.ndarray] = {}
         self.counts: dict[int, np.ndarray] = {}
         self.weighted: dict[int, np.ndarray] = {}
+        self.stays: dict[int, np.ndarray] = {}
 
     def add(self, depth: int, ids: np.ndarray, counts: np.ndarray, below: np.ndarray | None) -> None:
         """Sum up the counts (zeros, ones) of each node and the weights ``below`` it."""
@@ -174,6 +204,8 @@ class Levels:
         own = _estimate(*self.counts[depth])
         self.weighted[depth] = own if below is None else \
             np.logaddexp(own, np.bincount(place, below, minlength=len(self.ids[depth]))) - np.log(2)
+        self.stays[depth] = np.ones(len(own)) if below is None else \
+            np.exp(np.minimum(own - np.log(2) - self.weighted[depth], 0))
 
     def up(self, depth: int) -> None:
         """Make the nodes of ``depth`` from those one deeper."""
@@ -227,9 +259,7 @@ def _chances(keys: np.ndarray, levels: Levels) -> np.ndarray:
             known = levels.ids[depth][at] == ids
             counts = levels.counts[depth][:, at]
             estimate = np.where(known, (np.where(bit, counts[1], counts[0]) + 0.5) / (counts.sum(axis=0) + 1), last)
-            stays = np.exp(np.minimum(_estimate(*counts) - np.log(2) - levels.weighted[depth][at], 0)) \
-                if depth < DEPTH else np.ones(len(keys))
-            stays = np.where(known, stays, 1.0)
+            stays = np.where(known, levels.stays[depth][at], 1.0)
             chance += left * stays * estimate
             left, last = left * (1 - stays), estimate
         total += np.log10(chance + left * last)
@@ -252,7 +282,7 @@ def _model(shards: DataFrame) -> tuple[DataFrame, int, int]:
     def chances(shard: pa.Table) -> pa.Table:
         keys, counts = _stored(shard.to_pylist()[0])
         levels = _deep_levels(keys, counts)
-        for part in ("ids", "counts", "weighted"):
+        for part in ("ids", "counts", "stays"):
             getattr(levels, part).update(getattr(shallow, part))
         values = counts.astype(np.float64)
         values[keys >= 0] = _chances(keys[keys >= 0], levels)
@@ -287,30 +317,44 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                        F.coalesce(held_out, F.lit(True)).alias("held_out"))
-    blocks = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
-    shards = 16 * math.isqrt(blocks)
+    texts = settle(rows.mapInArrow(lambda batches: _blocks(batches, block_bytes), "texts binary")
+                   .withColumn("block", F.monotonically_increasing_id()))
+    blocks = texts.count()
+    shards = 16 * max(1, math.isqrt(blocks))
+
+    def wanted_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, block in zip(batch["block"], batch["texts"]):
+                yield _wanted(number.as_py(), _texts(block.as_py()), shards)
+
+    def turn(turns: int) -> Column:
+        """Deals blocks to so many groups."""
+        return F.pmod(F.xxhash64("block"), F.lit(turns))
+
     packed = f"block long, shard long, {PACKED}"
-    wanted = settle(rows.groupBy("block").applyInArrow(lambda block: _wanted(block, shards), packed))
-    counts, span = wanted, 1
-    while span < blocks or span == 1:
-        span *= FAN
-        counts = counts.groupBy("shard", F.floor(F.col("block") / span)).applyInArrow(_merged, packed)
+    wanted = settle(texts.mapInArrow(wanted_keys, packed))
+    turns = -(-blocks // FAN) or 1
+    counts, left = wanted.groupBy("shard", turn(turns)).applyInArrow(_merged, packed), turns
+    while left > 1:
+        left = -(-left // FAN)
+        counts = counts.groupBy("shard", turn(left)).applyInArrow(_merged, packed)
     model, tokens, distinct = _model(settle(counts))
-    turns = F.explode(F.sequence(F.lit(0).cast("long"), F.lit((blocks - 1) // FAN).cast("long")))
-    answers = wanted.select(F.col("shard").alias("asked"), "block", "size", "keys", F.floor(F.col("block") / FAN).alias("turn")) \
-        .groupBy("asked", "turn").cogroup(model.withColumn("turn", turns).groupBy("shard", "turn")) \
+    every_turn = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(turns - 1).cast("long")))
+    answers = wanted.select(F.col("shard").alias("asked"), "block", "size", "keys", turn(turns).alias("turn")) \
+        .groupBy("asked", "turn").cogroup(model.withColumn("turn", every_turn).groupBy("shard", "turn")) \
         .applyInArrow(_answers, "block long, size long, keys binary, found binary")
 
-    def score(texts: pa.Table, values: pa.Table) -> pa.Table:
-        parts = values.to_pylist() if len(texts) else []
-        keys = np.concatenate([np.cumsum(_unpacked(p["keys"], p["size"])) for p in parts] or [np.zeros(0, dtype=np.int64)])
-        found = np.concatenate([np.frombuffer(p["found"], dtype=np.float32) for p in parts] or [np.zeros(0)])
+    def score(block: pa.Table, values: pa.Table) -> pa.Table:
+        texts, parts = _texts(block["texts"][0].as_py()), values.to_pylist()
+        keys = np.concatenate([np.cumsum(_unpacked(p["keys"], p["size"])) for p in parts])
+        found = np.concatenate([np.frombuffer(p["found"], dtype=np.float32) for p in parts])
         order = np.argsort(keys)
         keys, found = keys[order], found[order].astype(np.float64)
         count = len(texts)
         score, base, size, words, known = np.zeros((5, count))
-        for row, key in _keys(texts["text"].combine_chunks()) if count else ():
+        for row, key in _keys(texts["text"].combine_chunks()):
+            order = np.argsort(key)  # neighbours are found fast
+            row, key = row[order], key[order]
             value = found[np.searchsorted(keys, key)]
             word = key < 0
             score += np.bincount(row[~word], value[~word], minlength=count)
@@ -323,7 +367,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                          "bits_per_byte": -score * np.log2(10) / np.maximum(size, 1)})
 
     id_type = dict(docs.select(id_col).dtypes)[id_col]
-    return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, f"id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
                "bits_per_byte double") \
         .select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
