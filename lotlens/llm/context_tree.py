@@ -77,20 +77,26 @@ def _keys(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """64-bit integers, compressed; the bytes of equal weight stand together."""
-    return pa.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T).tobytes(), codec="zstd", asbytes=True)
+    """Numbers, compressed; the bytes of equal weight stand together."""
+    planes = numbers.view(np.uint8).reshape(-1, numbers.itemsize).T
+    return _codec().compress(np.ascontiguousarray(planes).tobytes(), asbytes=True)
 
 
-def _unpacked(packed: bytes, size: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 8 * size, codec="zstd", asbytes=True), dtype=np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).ravel()
+def _unpacked(packed: bytes, size: int, kind: type = np.int64) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(_codec().decompress(packed, width * size, asbytes=True), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, -1).T).view(kind).ravel()
+
+
+def _codec() -> pa.Codec:
+    return pa.Codec("zstd", compression_level=6)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Rows joined into compressed tables of about ``block_bytes`` of text, one table a row."""
     def block() -> pa.RecordBatch:
         table, out = pa.Table.from_batches(waiting), pa.BufferOutputStream()
-        with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression=_codec())) as stream:
             stream.write_table(table)
         return pa.record_batch({"texts": pa.array([out.getvalue().to_pybytes()], pa.binary())})
 
@@ -138,24 +144,22 @@ _PACKED = [("size", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]
 def _wanted(number: int, block: pa.Table, shards: int) -> pa.RecordBatch:
     """Distinct keys of a block's texts, and how often its training texts have each, by shard."""
     trains = ~block["held_out"].to_numpy()
-    keys, counts, waiting, size = [], [], [], 0
-
-    def settle_waiting() -> None:
-        for part, times in ((np.concatenate([k[t] for k, t in waiting]), 1), (np.concatenate([k[~t] for k, t in waiting]), 0)):
-            found, n = np.unique(part, return_counts=True)
-            keys.append(found)
-            counts.append(n * times)
-        waiting.clear()
-
-    for row, key in _keys(block["text"].combine_chunks()):
-        waiting.append((key, trains[row]))
-        size += len(key)
-        if size >= 8 << 20:
-            settle_waiting()
-            size = 0
+    key, count = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    waiting, size = [], 0
+
+    def with_waiting() -> tuple[np.ndarray, np.ndarray]:
+        learnt, times = np.unique(np.concatenate([k[t] for k, t in waiting]), return_counts=True)
+        others = np.unique(np.concatenate([k[~t] for k, t in waiting]))
+        return _counted([key, learnt, others], [count, times, np.zeros(len(others), dtype=np.int64)])
+
+    for row, found in _keys(block["text"].combine_chunks()):
+        waiting.append((found, trains[row]))
+        size += len(found)
+        if size >= 4 << 20:
+            key, count = with_waiting()
+            waiting, size = [], 0
     if waiting:
-        settle_waiting()
-    key, count = _counted(keys, counts)
+        key, count = with_waiting()
     ending = np.where(key >= 0, key >> 8 & (1 << 8 * (TOP + 1)) - 1, key)
     shard = (mix(ending.view(np.uint64)) % np.uint64(shards)).astype(np.int64)
     order = np.argsort(shard, kind="stable")
@@ -300,7 +304,7 @@ def _answers(asked: pa.Table, model: pa.Table) -> pa.Table:
         for part in asked.to_pylist():
             found = values[np.searchsorted(known, np.cumsum(_unpacked(part["keys"], part["size"])))]
             rows.append({"block": part["block"], "size": part["size"], "keys": part["keys"],
-                         "found": found.astype(np.float32).tobytes()})
+                         "found": _packed(found.astype(np.float32))})
     return pa.Table.from_pylist(rows, pa.schema([("block", pa.int64()), ("size", pa.int64()), ("keys", pa.binary()),
                                                  ("found", pa.binary())]))
 
@@ -347,7 +351,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     def score(block: pa.Table, values: pa.Table) -> pa.Table:
         texts, parts = _texts(block["texts"][0].as_py()), values.to_pylist()
         keys = np.concatenate([np.cumsum(_unpacked(p["keys"], p["size"])) for p in parts])
-        found = np.concatenate([np.frombuffer(p["found"], dtype=np.float32) for p in parts])
+        found = np.concatenate([_unpacked(p["found"], p["size"], np.float32) for p in parts])
         order = np.argsort(keys)
         keys, found = keys[order], found[order].astype(np.float64)
         count = len(texts)
