@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.functions.categories import main_cat, three_level_cat
+from lotlens.operators.history import exact_sum
 
 REPORT_NAMES = ("listingsByMainCat", "transactionsByMainCat", "transactionsBy3Cat")
 REPORT_COLUMNS = ["report", "dayDate", "cat", "amount", "value"]
@@ -113,24 +114,24 @@ def top_categories_by_value(by_3cat: DataFrame, k: int = 5) -> DataFrame:
             .select("dayDate", "rank", "cat", "amount", "value"))
 
 
-def category_prefix_totals(report: DataFrame, prefixes: list[str]) -> DataFrame:
+def category_prefix_totals(report: DataFrame, prefixes: DataFrame | list[str]) -> DataFrame:
     """Total amount and value of report rows whose category starts with each prefix.
 
-    Matching is by characters, not levels: ``art`` also matches ``art-deco|x``.
-    One pass over the report computes every prefix as a conditional sum.
+    Matching is by characters, not levels: ``art`` also matches ``art-deco|x``. ``prefixes`` is a list or a table with a
+    column ``prefix``, of any length. Every category is cut to the lengths that prefixes have, and these beginnings are
+    joined with the prefixes, so the plan stays the same however many there are.
     """
-    aggs = []
-    for i, p in enumerate(prefixes):
-        hit = F.col("cat").startswith(F.lit(p))
-        aggs.append(F.coalesce(F.sum(F.when(hit, F.col("amount"))), F.lit(0))
-                    .cast("bigint").alias(f"a{i}"))
-        aggs.append(F.coalesce(F.sum(F.when(hit, F.coalesce(F.col("value"), F.lit(0.0)))),
-                               F.lit(0.0)).alias(f"v{i}"))
-    totals = report.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(p).alias("prefix"), F.col(f"a{i}").alias("amount"),
-                              F.col(f"v{i}").alias("value"))
-                     for i, p in enumerate(prefixes)])
-    return totals.select(F.inline(rows))
+    if isinstance(prefixes, list):
+        prefixes = report.sparkSession.createDataFrame([(p,) for p in prefixes], "prefix string")
+    prefixes = prefixes.select("prefix").where(F.col("prefix").isNotNull()).distinct()
+    lengths = prefixes.select(F.collect_set(F.length("prefix"))).scalar()
+    by_cat = report.groupBy("cat").agg(F.sum("amount").alias("amount"), exact_sum("value").alias("value"))
+    begins = (by_cat.withColumn("_length", F.explode(lengths)).where(F.length("cat") >= F.col("_length"))
+              .groupBy(F.substring(F.col("cat"), F.lit(1), F.col("_length")).alias("prefix"))
+              .agg(F.sum("amount").alias("amount"), exact_sum("value").alias("value")))
+    return prefixes.join(begins, "prefix", "left").select(
+        "prefix", F.coalesce("amount", F.lit(0)).cast("bigint").alias("amount"),
+        F.coalesce("value", F.lit(0.0)).alias("value"))
 
 
 def price_band(price: F.Column) -> F.Column:
