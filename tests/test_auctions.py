@@ -1,6 +1,7 @@
 """Per-auction operators against plain Python over the parsed sf0.01 listings."""
 
 from collections import defaultdict
+from datetime import datetime, timezone
 from decimal import Decimal
 
 import pytest
@@ -142,3 +143,34 @@ def test_title_terms_unicode(spark):
                                "id string, title string, cat string")
     got = {(r.cat, r.term): r.auctions for r in A.title_term_counts(df).collect()}
     assert got == {("a", "café"): 2, ("a", "ray"): 1, ("a", "4k"): 1}
+
+
+def test_estimated_sales_by_close_day(listings, rows):
+    last = {}
+    for r in rows:
+        if r["obs"] is not None and (r["id"] not in last or pref(r) < pref(last[r["id"]])):
+            last[r["id"]] = r
+    want = defaultdict(lambda: [0, Decimal(0)])
+    for r in last.values():
+        if r["bid"]:
+            day = datetime.fromtimestamp(r["closingDate"] / 1000, timezone.utc).strftime("%Y%m%d")
+            sale = want[day, r["cat"].split("|")[0]]
+            sale[0] += 1
+            sale[1] += r["priceInfo"]
+    got = {(r.close_day, r.cat): [r.sales, r.value] for r in A.estimated_sales_by_close_day(listings).collect()}
+    assert got == {k: [n, float(v)] for k, (n, v) in want.items()} and len(got) > 20
+
+
+def test_price_band_histogram(listings, rows):
+    want = defaultdict(lambda: [0, Decimal(0)])
+    for r in rows:
+        if r["bid"]:
+            price = r["priceInfo"]
+            band = next((name for limit, name in ((1, "0-1"), (10, "1-10"), (100, "10-100"), (1000, "100-1000"))
+                         if price < limit), "1000+")
+            cell = want[r["cat"].split("|")[0], band]
+            cell[0] += 1
+            cell[1] += price
+    got = {(r.cat, r.band): [r.sightings, r.value]
+           for r in R.price_band_histogram(R.to_transactions(listings)).collect()}
+    assert got == {k: [n, float(v)] for k, (n, v) in want.items()} and len({band for _, band in got}) >= 4
