@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.llm.tables import free_name
-from lotlens.llm.text_arrays import column_bytes, mix, pieces, row_of, span_hashes, word_bounds
+from lotlens.llm.text_arrays import by_slices, column_bytes, mix, pieces, row_of, span_hashes, word_bounds
 
 #: Bytes of text worked on at a time; a longer text is taken as a whole.
 GROUP = 2 << 20
@@ -177,6 +177,10 @@ def _collapsed(texts: pa.Array, runs: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
+def _all_collapsed(texts: pa.Array, runs: pa.Array) -> pa.Array:
+    return by_slices(_collapsed, texts, runs)
+
+
 def collapse_runs(docs: DataFrame, text_col: str = "text", min_length: int = 6, min_periods: int = 4) -> DataFrame:
     """``docs`` with each run cut down to its first period, plus the column ``runs`` (see :func:`find_runs`).
 
@@ -185,6 +189,6 @@ def collapse_runs(docs: DataFrame, text_col: str = "text", min_length: int = 6,
     """
     runs = free_name(docs, "found")
     found = docs.withColumn(runs, find_runs(min_length, min_periods)(F.col(text_col)))
-    text = F.when(F.col(text_col).isNotNull(), F.arrow_udf(_collapsed, "string")(F.col(text_col), F.col(runs)))
+    text = F.when(F.col(text_col).isNotNull(), F.arrow_udf(_all_collapsed, "string")(F.col(text_col), F.col(runs)))
     return found.select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns if c != "runs"],
                         F.col(runs).alias("runs"))

@@ -6,7 +6,7 @@ taken in pieces of about a megabyte, so memory stays bounded however long a text
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -38,6 +38,12 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, dtype=np.uint8)), bounds
 
 
+def by_slices(function: Callable[..., pa.Array], *columns: pa.Array, rows: int = 500) -> pa.Array:
+    """Apply ``function`` to some rows at a time, so that few texts are Python strings at once."""
+    return pa.concat_arrays([function(*[c.slice(at, rows) for c in columns])
+                             for at in range(0, max(len(columns[0]), 1), rows)])
+
+
 def pieces(values: np.ndarray, bounds: np.ndarray,
            size: int = PIECE) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Cut a column into ``(bytes, starts, rows)`` of about ``size`` bytes each.
