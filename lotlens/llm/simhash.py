@@ -23,6 +23,10 @@ MAX_BITS = 3
 HALF = 32
 #: Buckets of more distinct fingerprints than this are linked through shared midpoints.
 PAIRED_BUCKET = 1000
+KEY = ["half", "out", "value"]
+#: Spark's size estimates leave out that each fingerprint has 66 keys, so without this hint it
+#: would take the keys for small and broadcast them all through the driver.
+SHUFFLED = "merge"
 
 
 def fingerprint(shingle: int = 3, seed: int = 42):
@@ -105,18 +109,22 @@ def _through_midpoints(keys: DataFrame) -> DataFrame:
     return near.union(far).select(F.col("f").alias("a"), "b").where("a <> b").distinct()
 
 
-def links(prints: DataFrame, paired_bucket: int = PAIRED_BUCKET) -> DataFrame:
-    """Links ``a, b`` between the distinct fingerprints ``f`` that connect all near ones."""
+def _shared_keys(prints: DataFrame) -> DataFrame:
+    """The rows of :func:`_keys` whose key can link, with the number ``n`` of fingerprints that have it."""
     keys = _keys(prints)
-    key = ["half", "out", "value"]
-    shared = keys.groupBy(key).agg(F.count("*").alias("n"), F.max("bit").alias("one"),
+    shared = keys.groupBy(KEY).agg(F.count("*").alias("n"), F.max("bit").alias("one"),
                                    F.min("bit").alias("none")) \
-        .where("n > 1 and (out = -1 or one <> none)").select(*key, "n")
-    keys = settle(keys.join(shared, key))
+        .where("n > 1 and (out = -1 or one <> none)").select(*KEY, "n")
+    return keys.join(shared.hint(SHUFFLED), KEY)
+
+
+def links(prints: DataFrame, paired_bucket: int = PAIRED_BUCKET) -> DataFrame:
+    """Links ``a, b`` between the distinct fingerprints ``f`` that connect all near ones."""
+    keys = settle(_shared_keys(prints))
     small, large = keys.where(F.col("n") <= paired_bucket), keys.where(F.col("n") > paired_bucket)
-    left = small.where("not bit").select(*key, F.col("f").alias("a"))
-    right = small.where("bit or out = -1").select(*key, F.col("f").alias("b"))
-    pairs = left.join(right, key).where((F.col("out") >= 0) | (F.col("a") < F.col("b"))) \
+    left = small.where("not bit").select(*KEY, F.col("f").alias("a"))
+    right = small.where("bit or out = -1").select(*KEY, F.col("f").alias("b"))
+    pairs = left.join(right, KEY).where((F.col("out") >= 0) | (F.col("a") < F.col("b"))) \
         .where(_differing("a", "b") <= MAX_BITS).select("a", "b")
     return pairs.union(_through_midpoints(large)) if large.take(1) else pairs
 
