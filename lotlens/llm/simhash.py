@@ -104,8 +104,8 @@ def _through_midpoints(keys: DataFrame) -> DataFrame:
             .select("f", "half", "out", "value", F.col("other").bitwiseXOR(F.col("flip")).alias("middle"))
 
     centres = around(keys, 1).groupBy(bucket).agg(F.min("f").alias("b"))
-    near = around(keys, 1).join(centres, bucket)
-    far = around(keys.where("out = -1"), 2).join(centres, bucket)
+    near = around(keys, 1).join(centres.hint(SHUFFLED), bucket)
+    far = around(keys.where("out = -1"), 2).join(centres.hint(SHUFFLED), bucket)
     return near.union(far).select(F.col("f").alias("a"), "b").where("a <> b").distinct()
 
 
@@ -124,7 +124,7 @@ def links(prints: DataFrame, paired_bucket: int = PAIRED_BUCKET) -> DataFrame:
     small, large = keys.where(F.col("n") <= paired_bucket), keys.where(F.col("n") > paired_bucket)
     left = small.where("not bit").select(*KEY, F.col("f").alias("a"))
     right = small.where("bit or out = -1").select(*KEY, F.col("f").alias("b"))
-    pairs = left.join(right, KEY).where((F.col("out") >= 0) | (F.col("a") < F.col("b"))) \
+    pairs = left.join(right.hint(SHUFFLED), KEY).where((F.col("out") >= 0) | (F.col("a") < F.col("b"))) \
         .where(_differing("a", "b") <= MAX_BITS).select("a", "b")
     return pairs.union(_through_midpoints(large)) if large.take(1) else pairs
 
