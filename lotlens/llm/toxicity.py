@@ -8,6 +8,7 @@ grades apart; everyday words of a long text then add nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -134,19 +135,35 @@ def fit(texts: pa.Array, labels: np.ndarray, penalty: float = 1e-4, steps: int =
     return SeverityModel(features[used], weights[used], grades, cuts)
 
 
+def _fit_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The model of rows ``text, grade`` as one row of its arrays."""
+    batches = [*batches]
+    texts = pa.chunked_array([b["text"] for b in batches], pa.string()).combine_chunks()
+    grades = pa.chunked_array([b["grade"] for b in batches], pa.int32()).to_numpy()
+    model = fit(texts, grades)
+    arrays = {"features": model.features.view(np.int64), "weights": model.weights, "grades": model.grades,
+              "thresholds": model.thresholds}
+    yield pa.RecordBatch.from_pydict({name: pa.array([values]) for name, values in arrays.items()})
+
+
 def fit_labelled(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  grade_col: str = "toxic", sample: int = 8000, longest: int = 20_000) -> SeverityModel:
     """Fit on at most ``sample`` labelled texts of at most ``longest`` characters.
 
     The sample is taken by a hash of the id, so reruns agree. Rows with a null id, text or
-    grade are left out.
+    grade are left out. One task fits the model; the driver gets its few weights and no texts.
     """
     chosen = labels.select(F.col(id_col).alias("id"), F.col(grade_col).cast("int").alias("grade")) \
         .dropna().distinct().orderBy(F.xxhash64("id"), "id", "grade").limit(2 * sample)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")) \
         .where(F.length("text") <= longest).join(chosen, "id") \
-        .orderBy(F.xxhash64("id"), "id", "grade", "text").limit(sample).select("text", "grade").toArrow()
-    return fit(rows["text"].combine_chunks(), rows["grade"].to_numpy())
+        .orderBy(F.xxhash64("id"), "id", "grade", "text").limit(sample).select("text", "grade")
+    schema = "features array<bigint>, weights array<double>, grades array<double>, thresholds array<double>"
+    found = rows.coalesce(1).mapInArrow(_fit_rows, schema).first()
+    if found is None:
+        return fit(pa.array([], pa.string()), np.zeros(0, dtype=np.int32))
+    return SeverityModel(np.array(found.features, dtype=np.int64).view(np.uint64), np.array(found.weights, dtype=float),
+                         np.array(found.grades, dtype=float), np.array(found.thresholds, dtype=float))
 
 
 def severity(model: SeverityModel):

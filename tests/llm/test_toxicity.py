@@ -48,6 +48,17 @@ def test_thresholds_are_ordered_and_share_weights():
     assert mild < harsh
 
 
+def test_driver_gets_the_model_only(spark, monkeypatch):
+    texts, grades = made_up(300, 6)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame(list(enumerate(grades)), "doc_id long, toxic int")
+    want = toxicity.fit(pa.array(texts), np.array(grades))
+    monkeypatch.setattr(toxicity, "fit", lambda *_: pytest.fail("fitted on the driver"))
+    got = toxicity.fit_labelled(docs, labels)
+    assert got.features.tolist() == want.features.tolist() and got.grades.tolist() == want.grades.tolist()
+    assert np.allclose(got.weights, want.weights) and np.allclose(got.thresholds, want.thresholds)
+
+
 def test_odd_rows(spark):
     texts, grades = made_up(300, 5)
     rows = [(i, t, "x", 1.0) for i, t in enumerate(texts)]
